@@ -37,11 +37,32 @@ def is_error(level_col: Column) -> Column:
     return level_col.isin(*ERROR_LEVELS)
 
 
+def iso_instant(stamp: Column) -> Column:
+    """Parse an ISO-8601 date-time text; a text without zone is read as UTC whatever the session zone."""
+    iso = F.regexp_replace(stamp, " ", "T")
+    zoned = F.when(stamp.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), iso).otherwise(F.concat(iso, F.lit("Z")))
+    return F.when(stamp.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """``ts`` rounded down to a multiple of ``seconds`` since the Unix epoch (UTC, session zone ignored)."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(int(seconds) * 1_000_000)))
+
+
+def utc_hour(ts: Column) -> Column:
+    return utc_floor(ts, 3600)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of ``ts`` in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def event_time(stamp: Column) -> Column:
     """Read ``@timestamp`` as an ISO-8601 date-time (UTC when no zone) or epoch milliseconds."""
-    iso = F.regexp_replace(stamp, " ", "T")
     return (
-        F.when(stamp.rlike(ISO_DATETIME), iso.try_cast("timestamp"))
+        F.when(stamp.rlike(ISO_DATETIME), iso_instant(stamp))
         .when(stamp.rlike(EPOCH_MILLIS), F.timestamp_millis(stamp.try_cast("bigint")))
     )
 
