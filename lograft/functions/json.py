@@ -62,6 +62,18 @@ def member_kinds(text: Column) -> Column:
     )
 
 
+def guessed_kind(text: Column) -> Column:
+    """Object/array test from the text alone, for when typed parsing is unavailable.
+
+    Used only as a fallback: a string member whose content is itself a JSON
+    object or array cannot be told apart this way.
+    """
+    return (
+        F.when(text.startswith("{") & F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull(), F.lit("object"))
+        .when(text.startswith("[") & F.from_json(text, "array<string>", STRICT_JSON).isNotNull(), F.lit("array"))
+    )
+
+
 def looks_nested(text: Column) -> Column:
     """True when a member's text could be an object or an array."""
     return text.startswith("{") | text.startswith("[")

@@ -66,7 +66,8 @@ def parse_payloads(
             F.map_entries(obj),
             lambda e: ~e["key"].isin(*skip) & js.looks_nested(e["value"]) if skip else js.looks_nested(e["value"]),
         )
-    kinds = F.when(need, js.member_kinds(F.col(value)))
+    fallback = F.transform(F.map_values(obj), js.guessed_kind)
+    kinds = F.when(need, F.coalesce(js.member_kinds(F.col(value)), fallback))
     return parsed.select(*keep, js.members(obj, kinds).alias("members"))
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Settings the jobs rely on: UTC wall clock for windows and dates, adaptive
-# execution for skewed container keys and small final stages.
+# Settings the jobs rely on: adaptive execution for skewed container keys and
+# small final stages, UTC display of times, typed parsing of repeated keys.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Nested objects with a repeated key keep their last value instead of failing to parse.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
