@@ -22,7 +22,7 @@ RESPONSE_ERROR_RATE_SQL = """
 SELECT collection, date_trunc('hour', sent_ts) AS hour,
        count(*) AS n_requests,
        count(*) FILTER (WHERE error IS NOT NULL) AS n_failed,
-       coalesce(sum(n_docs) FILTER (WHERE error IS NOT NULL), 0) AS docs_failed,
+       CAST(coalesce(sum(n_docs) FILTER (WHERE error IS NOT NULL), 0) AS BIGINT) AS docs_failed,
        (count(*) FILTER (WHERE error IS NOT NULL)) / count(*) AS failed_share
 FROM update_responses
 GROUP BY 1, 2
