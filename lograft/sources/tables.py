@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.sources.topic import table_path
+from lograft.sources.topic import spread_for_parsing, table_path
 
 
 def consumer_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,4 +30,4 @@ def stored_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of archived JSON-lines log files."""
-    return spark.read.parquet(table_path(tables_dir, "archived_lines"))
+    return spread_for_parsing(spark.read.parquet(table_path(tables_dir, "archived_lines")))

@@ -37,10 +37,26 @@ def read_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, DUMP_TABLE))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give a batch scan at least one partition per core before CPU-heavy parsing.
+
+    Parquet splits at row-group boundaries, so a small dump written as a few
+    large row groups would be parsed by a few tasks.  Large inputs already
+    have many more splits than cores and are left untouched (no shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_messages(dump: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Raw records of one topic (all topics when ``topic`` is None); copies are kept."""
     if topic is not None:
         dump = dump.where(F.col("topic") == F.lit(topic))
+    dump = spread_for_parsing(dump)
     return dump.select(
         "topic",
         "kafka_partition",
