@@ -132,3 +132,37 @@ def normalize(text):
     fields[CONTAINER] = cid
     fields[APPLICATION] = aid
     return None, cid, aid, fields
+
+
+def json_type(value) -> str:
+    if value is None:
+        return "null"
+    if value is True or value is False:
+        return "boolean"
+    if isinstance(value, _Num):
+        return "number"
+    if isinstance(value, _Pairs):
+        return "object"
+    if isinstance(value, list):
+        return "array"
+    return "string"
+
+
+def members(text):
+    """(key, json type, value text as written) for each top-level member, or None when it does not parse."""
+    obj = parse(text)
+    if obj is None:
+        return None
+    out = []
+    for k, v in obj.items():
+        kind = json_type(v)
+        if kind == "number":
+            shown = str(v)
+        elif kind == "boolean":
+            shown = "true" if v else "false"
+        elif kind == "string":
+            shown = v
+        else:
+            shown = None
+        out.append((k, kind, shown, java(v)))
+    return out
