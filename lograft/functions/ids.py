@@ -50,7 +50,7 @@ def attempt_number(container_id: Column) -> Column:
     """Second-to-last token of the container id as an integer, NULL when not all digits."""
     tokens = id_tokens(container_id)
     token = F.get(tokens, F.size(tokens) - 2)
-    return F.when(token.rlike("^[0-9]+$"), token.try_cast("int"))
+    return F.when(token.rlike("^[0-9]+$"), token.try_cast("decimal(38,0)"))
 
 
 def message_id(topic: Column, partition: Column, offset: Column) -> Column:

@@ -229,7 +229,7 @@ def application_attempts(spark: SparkSession, tables_dir: str, topic: str = T) -
         with_attempt.groupBy("application_id")
         .agg(
             F.count_distinct("attempt").alias("n_attempts"),
-            F.max("attempt").alias("max_attempt"),
+            F.max("attempt").try_cast("int").alias("max_attempt"),
             F.count(F.lit(1)).alias("n_containers"),
         )
         .where(F.col("n_attempts") >= 2)
