@@ -13,6 +13,67 @@ from lograft.sources import tables as tb
 
 T = src.DEFAULT_TOPIC
 
+REPEATED_EXPORT_ROWS_SQL = """
+SELECT topic, kafka_partition, kafka_offset, count(*) AS n_rows
+FROM log_messages
+GROUP BY 1, 2, 3
+HAVING count(*) >= 2
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM log_messages
+           WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, count(*) AS n_copies,
+       list_sort(list(kafka_offset)) AS offsets
+FROM m
+GROUP BY topic, kafka_partition, value
+HAVING count(*) >= 2
+"""
+
+PARTITION_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM log_messages),
+n AS (SELECT *, lead(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS nxt FROM o)
+SELECT topic, kafka_partition, kafka_offset + 1 AS gap_start, nxt - 1 AS gap_end, nxt - kafka_offset - 1 AS n_missing
+FROM n
+WHERE nxt - kafka_offset > 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+  SELECT group_id, topic, kafka_partition,
+         arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset,
+         max(commit_ts) AS commit_ts
+  FROM consumer_commits GROUP BY 1, 2, 3),
+ends AS (SELECT topic, kafka_partition, max(kafka_offset) + 1 AS end_offset FROM log_messages GROUP BY 1, 2)
+SELECT l.group_id, l.topic, l.kafka_partition, l.committed_offset, l.commit_ts, e.end_offset,
+       e.end_offset - l.committed_offset AS lag
+FROM latest l JOIN ends e USING (topic, kafka_partition)
+"""
+
+COMMIT_RESETS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, kafka_partition, commit_ts, committed_offset FROM consumer_commits),
+p AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, kafka_partition
+                                            ORDER BY commit_ts, committed_offset) AS previous_offset FROM c)
+SELECT group_id, topic, kafka_partition, commit_ts, previous_offset, committed_offset,
+       previous_offset - committed_offset AS rewind
+FROM p
+WHERE committed_offset < previous_offset
+"""
+
+RESUME_FROM_COMMITS_SQL = """
+WITH m AS (SELECT kafka_partition, kafka_offset, min(kafka_ts) AS kafka_ts FROM log_messages
+           WHERE topic = 'logs.app' GROUP BY 1, 2),
+latest AS (SELECT kafka_partition, arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset
+           FROM consumer_commits WHERE group_id = 'log-indexer' AND topic = 'logs.app' GROUP BY 1),
+r AS (SELECT p.kafka_partition, coalesce(l.committed_offset, p.end_offset) AS resume_offset
+      FROM (SELECT kafka_partition, max(kafka_offset) + 1 AS end_offset FROM m GROUP BY 1) p
+      LEFT JOIN latest l USING (kafka_partition))
+SELECT r.kafka_partition, r.resume_offset,
+       count(m.kafka_offset) AS pending, min(m.kafka_ts) AS next_ts
+FROM r LEFT JOIN m ON m.kafka_partition = r.kafka_partition AND m.kafka_offset >= r.resume_offset
+GROUP BY 1, 2
+"""
+
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered at two or more offsets of one partition (producer retries).

@@ -141,14 +141,22 @@ SQL_CASES = [
     (responses.slow_requests, responses.SLOW_REQUESTS_SQL),
     (responses.resent_batches, responses.RESENT_BATCHES_SQL),
     (logtable.log_date_partition_counts, logtable.LOG_DATE_PARTITIONS_SQL),
+    (delivery.repeated_export_rows, delivery.REPEATED_EXPORT_ROWS_SQL),
+    (delivery.duplicate_deliveries, delivery.DUPLICATE_DELIVERIES_SQL),
+    (delivery.partition_offset_gaps, delivery.PARTITION_OFFSET_GAPS_SQL),
+    (delivery.consumer_lag, delivery.CONSUMER_LAG_SQL),
+    (delivery.commit_resets, delivery.COMMIT_RESETS_SQL),
+    (delivery.resume_from_commits, delivery.RESUME_FROM_COMMITS_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[q.__name__ for q, _ in SQL_CASES])
-def test_matches_reference_sql(spark, small, query, sql):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_reference_sql(spark, request, which, query, sql):
+    small = request.getfixturevalue(which)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("update_responses", "stored_logs"):
+    for name in ("update_responses", "stored_logs", "log_messages", "consumer_commits"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{small}/{name}.parquet'")
     want = con.execute(sql).df()
     got = query(spark, small).toPandas()
@@ -162,6 +170,8 @@ def test_matches_reference_sql(spark, small, query, sql):
                 out[c] = pd.to_datetime(out[c], utc=True).dt.tz_localize(None)
             elif out[c].dtype.kind == "f":
                 out[c] = out[c].round(9)
+            elif out[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, str)).any():
+                out[c] = out[c].map(lambda v: tuple(int(x) for x in v))
         return out.astype(str).sort_values(key).reset_index(drop=True)
 
     pd.testing.assert_frame_equal(norm(got), norm(want), check_dtype=False)
