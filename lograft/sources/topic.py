@@ -52,17 +52,24 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df
 
 
-def raw_messages(dump: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
-    """Raw records of one topic (all topics when ``topic`` is None); copies are kept."""
+def raw_messages(dump: DataFrame, topic: str | None = DEFAULT_TOPIC, payload_hash: bool = False) -> DataFrame:
+    """Raw records of one topic (all topics when ``topic`` is None); copies are kept.
+
+    With ``payload_hash`` a ``payload_sha`` column holds the SHA-256 of the
+    payload bytes, which tells byte-identical payloads apart from ones that
+    only decode to the same text.
+    """
     if topic is not None:
         dump = dump.where(F.col("topic") == F.lit(topic))
     dump = spread_for_parsing(dump)
+    extra = [F.sha2(F.col("value"), 256).alias("payload_sha")] if payload_hash else []
     return dump.select(
         "topic",
         "kafka_partition",
         "kafka_offset",
         F.col("kafka_ts").cast("timestamp").alias("arrival_ts"),
         decode_utf8(F.col("value")).alias("value"),
+        *extra,
     )
 
 
@@ -118,6 +125,7 @@ def dump_stream(
     topic: str | None = DEFAULT_TOPIC,
     files_per_trigger: int = 1,
     file_glob: str = f"{DUMP_TABLE}*.parquet",
+    payload_hash: bool = False,
 ) -> DataFrame:
     """Stream a folder of dump files as raw records, for replay and tests."""
     schema = spark.read.parquet(f"{dump_dir.rstrip('/')}/{file_glob}").schema
@@ -127,4 +135,4 @@ def dump_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(dump_dir)
     )
-    return raw_messages(stream, topic)
+    return raw_messages(stream, topic, payload_hash=payload_hash)

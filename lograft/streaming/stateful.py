@@ -1,0 +1,174 @@
+"""Keyed-state stream operators whose answers can change when older records arrive late.
+
+Records may arrive in any order across partitions and none may be dropped as
+late, so these operators keep per-key state (``applyInPandasWithState``)
+and, on every trigger, publish a fresh snapshot of each key they touched.
+The final answer is the latest snapshot per key; work per trigger grows with
+the keys in that trigger, not with everything seen so far.
+"""
+
+from __future__ import annotations
+
+import bisect
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from lograft.operators import normalize as nz
+from lograft.session import run_folder
+from lograft.sources import topic as src
+
+KEY = list(src.MESSAGE_KEY)
+T = src.DEFAULT_TOPIC
+
+
+def merge_sessions(sessions: list[list[int]], gap_us: int) -> list[list[int]]:
+    """Merge ``[first, last, count]`` intervals whose neighbours are less than ``gap_us`` apart."""
+    merged: list[list[int]] = []
+    for first, last, count in sorted(sessions):
+        if merged and first - merged[-1][1] < gap_us:
+            merged[-1][1] = max(merged[-1][1], last)
+            merged[-1][2] += count
+        else:
+            merged.append([first, last, count])
+    return merged
+
+
+def _session_updater(gap_us: int):
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sessions = json.loads(state.get[0]) if state.exists else []
+        for pdf in batches:
+            sessions.extend([int(t), int(t), 1] for t in pdf["arrival_us"])
+        sessions = merge_sessions(sessions, gap_us)
+        snapshot = json.dumps(sessions)
+        state.update((snapshot,))
+        yield pd.DataFrame({"container_id": [key[0]], "sessions": [snapshot]})
+
+    return update
+
+
+def _snapshots(stream: DataFrame, spark: SparkSession, name: str) -> str:
+    """Append each trigger's snapshots under its batch id; return the folder."""
+    folder = run_folder(spark, name)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{folder}/snapshots/batch={batch_id}"
+        )
+
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(append)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return folder
+
+
+def container_sessions(logs: DataFrame, spark: SparkSession, gap_seconds: int = 300) -> DataFrame:
+    """Run the session stream to the end and return one row per container session.
+
+    State per container is its list of sessions (first arrival, last
+    arrival, records); a late record may extend, create or join sessions.
+    """
+    gap_us = gap_seconds * 1_000_000
+    arrivals = logs.select("container_id", F.unix_micros("arrival_ts").alias("arrival_us"))
+    stream = arrivals.groupBy("container_id").applyInPandasWithState(
+        _session_updater(gap_us),
+        "container_id string, sessions string",
+        "sessions string",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    folder = _snapshots(stream, spark, "container_sessions")
+    latest = spark.read.parquet(f"{folder}/snapshots").groupBy("container_id").agg(
+        F.max_by("sessions", "batch_id").alias("sessions")
+    )
+    rows = latest.select("container_id", F.explode(F.from_json("sessions", "array<array<bigint>>")).alias("s"))
+    return rows.select(
+        "container_id",
+        F.timestamp_micros(F.col("s")[0]).alias("session_start"),
+        F.timestamp_micros(F.col("s")[1] + F.lit(gap_us)).alias("session_end"),
+        F.col("s")[2].alias("n_records"),
+    )
+
+
+def copy_flags(deliveries: list[list[int]], span_us: int) -> list[list[int]]:
+    """``[offset, ts, is_copy]`` per delivery: a copy has an earlier offset within ``span_us``.
+
+    Deliveries are visited in offset order while the times seen so far are
+    kept sorted, so each test is a binary search for a time within the span.
+    """
+    earlier: list[int] = []
+    out = []
+    for offset, ts in sorted(deliveries):
+        i = bisect.bisect_left(earlier, ts - span_us)
+        copy = i < len(earlier) and earlier[i] <= ts + span_us
+        out.append([offset, ts, int(copy)])
+        bisect.insort(earlier, ts)
+    return out
+
+
+def _retry_updater(span_us: int):
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = {o: t for o, t in (json.loads(state.get[0]) if state.exists else [])}
+        for pdf in batches:
+            seen.update(zip(pdf["kafka_offset"].astype("int64"), pdf["arrival_us"].astype("int64")))
+        deliveries = [[int(o), int(t)] for o, t in seen.items()]
+        state.update((json.dumps(deliveries),))
+        flags = copy_flags(deliveries, span_us)
+        yield pd.DataFrame(
+            {
+                "topic": key[0],
+                "kafka_partition": key[1],
+                "kafka_offset": [f[0] for f in flags],
+                "is_copy": [bool(f[2]) for f in flags],
+            }
+        )
+
+    return update
+
+
+def retry_copies(raw: DataFrame, spark: SparkSession, span_seconds: int = 600) -> tuple[str, str]:
+    """Stream accepted records into a journal and keyed copy flags; return both folders.
+
+    Deliveries are keyed by topic, partition and payload bytes; the state of
+    a key is the list of its deliveries, which stays short because identical
+    payloads are rare outside producer retries.
+    """
+    span_us = span_seconds * 1_000_000
+    logs = nz.accepted(nz.normalize(raw))
+    journal = run_folder(spark, "retry_journal")
+    (
+        logs.select(*nz.LOG_COLUMNS)
+        .writeStream.format("parquet")
+        .option("path", f"{journal}/records")
+        .option("checkpointLocation", f"{journal}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    keyed = logs.select(
+        "topic", "kafka_partition", "payload_sha", "kafka_offset", F.unix_micros("arrival_ts").alias("arrival_us")
+    )
+    flags = keyed.groupBy("topic", "kafka_partition", "payload_sha").applyInPandasWithState(
+        _retry_updater(span_us),
+        "topic string, kafka_partition int, kafka_offset bigint, is_copy boolean",
+        "deliveries string",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return journal, _snapshots(flags, spark, "retry_flags")
+
+
+def first_deliveries_of_stream(spark: SparkSession, journal: str, flags: str) -> DataFrame:
+    """Records of the journal whose latest flag says they are not copies."""
+    latest = spark.read.parquet(f"{flags}/snapshots").groupBy(*KEY).agg(F.max_by("is_copy", "batch_id").alias("is_copy"))
+    records = spark.read.parquet(f"{journal}/records").dropDuplicates(KEY)
+    return records.join(latest.where(~F.col("is_copy")), KEY, "left_semi")
