@@ -97,12 +97,13 @@ def first_deliveries(dump: DataFrame, topic: str | None = T) -> DataFrame:
     """Raw records keeping, per topic partition and payload bytes, only the smallest offset."""
     if topic is not None:
         dump = dump.where(F.col("topic") == F.lit(topic))
+    # Fixed-width buffers keep this a hash aggregation (no sort of payload rows).
     first = dump.groupBy("topic", "kafka_partition", "value").agg(
-        F.min_by(F.struct("kafka_offset", "kafka_ts"), F.col("kafka_offset")).alias("m")
+        F.min("kafka_offset").alias("kafka_offset"), F.min_by("kafka_ts", "kafka_offset").alias("kafka_ts")
     )
     return first.select(
-        "topic", "kafka_partition", F.col("m.kafka_offset").alias("kafka_offset"),
-        F.col("m.kafka_ts").cast("timestamp").alias("arrival_ts"), src.decode_utf8(F.col("value")).alias("value"),
+        "topic", "kafka_partition", "kafka_offset",
+        F.col("kafka_ts").cast("timestamp").alias("arrival_ts"), src.decode_utf8(F.col("value")).alias("value"),
     )
 
 

@@ -52,16 +52,20 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df
 
 
-def raw_messages(dump: DataFrame, topic: str | None = DEFAULT_TOPIC, payload_hash: bool = False) -> DataFrame:
+def raw_messages(
+    dump: DataFrame, topic: str | None = DEFAULT_TOPIC, payload_hash: bool = False, spread: bool = True
+) -> DataFrame:
     """Raw records of one topic (all topics when ``topic`` is None); copies are kept.
 
     With ``payload_hash`` a ``payload_sha`` column holds the SHA-256 of the
     payload bytes, which tells byte-identical payloads apart from ones that
-    only decode to the same text.
+    only decode to the same text.  ``spread=False`` skips the parallelism
+    floor, for callers that shuffle before parsing anyway.
     """
     if topic is not None:
         dump = dump.where(F.col("topic") == F.lit(topic))
-    dump = spread_for_parsing(dump)
+    if spread:
+        dump = spread_for_parsing(dump)
     extra = [F.sha2(F.col("value"), 256).alias("payload_sha")] if payload_hash else []
     return dump.select(
         "topic",
@@ -74,13 +78,19 @@ def raw_messages(dump: DataFrame, topic: str | None = DEFAULT_TOPIC, payload_has
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """Collapse rows repeated under one message identity (identical export copies)."""
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    """Collapse rows repeated under one message identity.
+
+    Rows sharing a message identity are byte-identical export copies, so a
+    plain ``distinct`` keeps one of each; it runs as a hash aggregation whose
+    map-side step Spark skips when copies are rare, instead of sorting whole
+    payload rows around a ``first()`` per key.
+    """
+    return df.distinct()
 
 
 def read_topic(spark: SparkSession, tables_dir: str, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Bounded read of the topic dump: one raw row per distinct message."""
-    return one_per_message(raw_messages(read_dump(spark, tables_dir), topic))
+    return one_per_message(raw_messages(read_dump(spark, tables_dir), topic, spread=False))
 
 
 def kafka_stream(
