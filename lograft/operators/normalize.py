@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lograft.functions import ids
@@ -153,3 +153,20 @@ def rejected(raw: DataFrame, **options) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("topic", "kafka_partition", "kafka_offset", "arrival_ts", "value", "reason")
     )
+
+
+def write_dead_letters(rejects: DataFrame, path: str, mode: str = "append") -> dict:
+    """Write rejected rows to the dead-letter table; return the number written per reason.
+
+    The counts are gathered while writing (``observe``), so the rows are
+    read only once.
+    """
+    metrics = Observation("dead_letters")
+    counted = rejects.observe(
+        metrics,
+        F.count(F.lit(1)).alias("rejected"),
+        F.count_if(F.col("reason") == MALFORMED).alias(MALFORMED),
+        F.count_if(F.col("reason") == BAD_CONTAINER).alias(BAD_CONTAINER),
+    )
+    counted.write.mode(mode).parquet(path)
+    return metrics.get

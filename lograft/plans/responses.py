@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lograft.functions import text as tx
 from lograft.operators import batching as bt
-from lograft.plans.records import KEY, accepted_records
+from lograft.operators import indexing as ix
+from lograft.operators import normalize as nz
+from lograft.plans.records import KEY
+from lograft.session import run_folder
 from lograft.sources import tables as tb
 from lograft.sources import topic as src
 
@@ -46,14 +49,20 @@ HAVING count(*) >= 2
 """
 
 
-def index_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses that carry an error, for alerting and replay."""
-    r = tb.update_responses(spark, tables_dir)
-    return r.where(F.col("error").isNotNull()).select(
+def index_errors(responses: DataFrame) -> DataFrame:
+    """Responses that carry an error, whatever their status."""
+    return responses.where(F.col("error").isNotNull()).select(
         "request_id", "collection", "container_id", "window_start", "sent_ts", "n_docs", "status", "error"
     )
 
 
+def index_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that carry an error, written to the error table for alerting and replay."""
+    path = f"{run_folder(spark, 'index_errors')}/errors"
+    write_index_errors(index_errors(tb.update_responses(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
 def write_index_errors(errors: DataFrame, path: str) -> None:
     """Append failed responses to the error table."""
     errors.write.mode("append").parquet(path)
@@ -119,10 +128,31 @@ def failed_batches(responses: DataFrame) -> DataFrame:
     ).select("container_id", "window_start", F.col("last_failure.error").alias("last_error"))
 
 
-def failed_batch_records(spark: SparkSession, tables_dir: str, topic: str = src.DEFAULT_TOPIC, w: int = 10) -> DataFrame:
+def records_of_failed_batches(logs: DataFrame, responses: DataFrame, w: int = 10) -> DataFrame:
     """Accepted records whose container-window batch failed and was never sent again successfully."""
-    records = bt.tumbling_window(accepted_records(spark, tables_dir, topic), w)
-    failed = failed_batches(tb.update_responses(spark, tables_dir))
-    return records.join(failed, ["container_id", "window_start"]).select(
-        *KEY, "container_id", "window_start", "last_error"
-    )
+    failed = failed_batches(responses)
+    return bt.tumbling_window(logs, w).join(failed, ["container_id", "window_start"])
+
+
+def failed_batch_records(
+    spark: SparkSession, tables_dir: str, topic: str = src.DEFAULT_TOPIC, w: int = 10, transport=None
+) -> DataFrame:
+    """Records of failed batches, resent as a replay batch (one request per container and window).
+
+    Without a transport the replay requests are written as files under the
+    run folder.  Returns the replayed records with the error that failed them.
+    """
+    folder = run_folder(spark, "replay_failed")
+    logs = nz.log_records(src.read_topic(spark, tables_dir, topic))
+    replay = records_of_failed_batches(logs, tb.update_responses(spark, tables_dir), w).persist()
+    try:
+        sender = transport or ix.FolderTransport(f"{folder}/requests", "replay")
+        ix.send_batches(replay.drop("window_start", "window_end"), sender, seconds=w).write.mode("overwrite").parquet(
+            f"{folder}/responses"
+        )
+        replay.select(*KEY, "container_id", "window_start", "last_error").write.mode("overwrite").parquet(
+            f"{folder}/records"
+        )
+    finally:
+        replay.unpersist()
+    return spark.read.parquet(f"{folder}/records")
