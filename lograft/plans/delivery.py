@@ -202,7 +202,11 @@ def resume_from_commits(
     resume = ends.join(latest, "kafka_partition", "left").select(
         "kafka_partition", F.coalesce("committed_offset", "end_offset").alias("resume_offset")
     )
-    pending = messages.join(resume, "kafka_partition").where(F.col("kafka_offset") >= F.col("resume_offset"))
+    # One row per partition of one topic: bounded by the topic's partition count,
+    # so it is broadcast and a partition holding most messages is never shuffled to one task.
+    pending = messages.join(F.broadcast(resume), "kafka_partition").where(
+        F.col("kafka_offset") >= F.col("resume_offset")
+    )
     left = pending.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("pending"), F.min("kafka_ts").cast("timestamp").alias("next_ts")
     )
