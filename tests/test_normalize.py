@@ -12,6 +12,7 @@ from lograft.plans import normalization as q
 from tests import brute
 from tests import jsonmodel as jm
 
+# A log record made up for the test, shaped like the records the job receives.
 FIXTURE_A = {
     "@timestamp": "2024-01-01T08:15:30.250Z",
     "@version": 1,

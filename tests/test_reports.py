@@ -152,7 +152,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[q.__name__ for q, _ in SQL_CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_duckdb_sql(spark, request, which, query, sql):
     small = request.getfixturevalue(which)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
