@@ -30,7 +30,7 @@ def tumbling_window(spark: SparkSession, tables_dir: str, topic: str = T, w: int
 
 def window_batches(spark: SparkSession, tables_dir: str, topic: str = T, w: int = 10) -> DataFrame:
     """One batch per container and ``w``-second window, with its documents in arrival order."""
-    logs = nz.log_records(src.read_topic(spark, tables_dir, topic))
+    logs = nz.log_records(src.raw_messages(src.read_dump(spark, tables_dir), topic))
     return bt.window_batches(logs, w)
 
 
@@ -67,7 +67,7 @@ def index_write(
     transport = (
         ix.HttpTransport(urls, collection, ca_file=ca_file) if urls else ix.FolderTransport(f"{folder}/requests", collection)
     )
-    logs = nz.log_records(src.read_topic(spark, tables_dir, topic))
+    logs = nz.log_records(src.raw_messages(src.read_dump(spark, tables_dir), topic))
     stored = _send_and_store(spark, logs, transport, w, max_docs, folder)
     return stored.select("container_id", "window_start", "n_docs", "status", "error")
 
@@ -75,7 +75,7 @@ def index_write(
 def index_responses(spark: SparkSession, tables_dir: str, topic: str = T, **options) -> DataFrame:
     """The outcome of every bulk request sent, one row per request (chunk)."""
     folder = run_folder(spark, "index_responses")
-    logs = nz.log_records(src.read_topic(spark, tables_dir, topic))
+    logs = nz.log_records(src.raw_messages(src.read_dump(spark, tables_dir), topic))
     transport = ix.FolderTransport(f"{folder}/requests", options.get("collection", DEFAULT_COLLECTION))
     return _send_and_store(spark, logs, transport, options.get("w", 10), options.get("max_docs"), folder)
 
@@ -90,17 +90,20 @@ def index_backfill(
 ) -> DataFrame:
     """Replay raw records into the index as a batch job.
 
-    Writes the dead-letter rows (``folder/rejects``), sends one bulk add per
-    container and window, stores all responses (``folder/responses``) and
-    those with an error (``folder/errors``).  Returns one row per request
-    sent: ``container_id, window_start, window_end, n_docs``.
+    ``raw`` may hold export copies of a message; each message is sent and
+    dead-lettered once.  Writes the dead-letter rows (``folder/rejects``),
+    sends one bulk add per container and window, stores all responses
+    (``folder/responses``) and those with an error (``folder/errors``).
+    Returns one row per request sent: ``container_id, window_start,
+    window_end, n_docs``.
     """
     normalized = nz.normalize(raw).persist()
     try:
+        # Rejects are few, so collapsing their export copies here is cheap.
         rejects = normalized.where(F.col("reason").isNotNull()).select(
             "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value", "reason"
         )
-        rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
+        nz.write_dead_letters(src.one_per_message(rejects), f"{folder}/rejects", mode="overwrite")
         logs = nz.accepted(normalized).select(*nz.LOG_COLUMNS)
         stored = _send_and_store(spark, logs, transport, seconds, max_docs, folder)
     finally:
@@ -121,4 +124,5 @@ def index_logs_backfill(
     """Replay the stored topic into the index, one bulk request per container and window."""
     folder = run_folder(spark, "index_logs_backfill")
     transport = ix.HttpTransport(urls, collection) if urls else ix.FolderTransport(f"{folder}/requests", collection)
-    return index_backfill(spark, src.read_topic(spark, tables_dir, topic), transport, folder, seconds=w)
+    raw = src.raw_messages(src.read_dump(spark, tables_dir), topic)
+    return index_backfill(spark, raw, transport, folder, seconds=w)

@@ -187,3 +187,24 @@ def test_document_ids_are_stable(spark, small):
         text = f"{r.topic}-{r.kafka_partition}-{r.kafka_offset}"
         assert r.doc_id == hashlib.sha256(text.encode()).hexdigest()
     assert ids.UNKNOWN == "UNKNOWN"
+
+
+def test_window_batches_drop_export_copies(spark, odd):
+    from lograft.plans import normalization
+
+    batches = batching.window_batches(spark, odd).collect()
+    assert sum(r.n_docs for r in batches) == normalization.log_stream(spark, odd).count()
+    assert all(r.n_docs == len(r.docs) for r in batches)
+
+
+def test_window_batches_same_with_or_without_copies(spark, odd):
+    from lograft.operators import batching as bt
+    from lograft.operators import normalize as nz
+    from lograft.sources import topic as src
+
+    def canon(df):
+        return {(r.container_id, r.window_start, tuple(tuple(sorted(d.items())) for d in r.docs)) for r in df.collect()}
+
+    with_copies = bt.window_batches(nz.log_records(src.raw_messages(src.read_dump(spark, odd))), 10)
+    without = bt.window_batches(nz.log_records(src.read_topic(spark, odd)), 10)
+    assert canon(with_copies) == canon(without)
