@@ -57,15 +57,21 @@ def index_write(
     ca_file: str | None = None,
     w: int = 10,
     max_docs: int | None = None,
+    kerberos_host: str | None = None,
 ) -> DataFrame:
     """Send every container-window batch as one bulk add; one response row per request.
 
-    With ``urls`` the requests go to the index service; without, each request
-    is written as a JSON file under the run folder for later bulk loading.
+    With ``urls`` the requests go to the index service (TLS trust store
+    ``ca_file``; Kerberos/SPNEGO for ``kerberos_host`` when given); without,
+    each request is written as a JSON file under the run folder for later
+    bulk loading.
     """
     folder = run_folder(spark, "index_write")
+    auth = ix.kerberos_headers(kerberos_host) if kerberos_host else None
     transport = (
-        ix.HttpTransport(urls, collection, ca_file=ca_file) if urls else ix.FolderTransport(f"{folder}/requests", collection)
+        ix.HttpTransport(urls, collection, ca_file=ca_file, auth_headers=auth)
+        if urls
+        else ix.FolderTransport(f"{folder}/requests", collection)
     )
     logs = nz.log_records(src.raw_messages(src.read_dump(spark, tables_dir), topic))
     stored = _send_and_store(spark, logs, transport, w, max_docs, folder)
