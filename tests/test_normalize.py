@@ -136,3 +136,20 @@ def test_java_double_layout():
     assert [jm.java_double(x) for x in (1.5, 1000.0, 12345678.9, 0.0001, 0.001, 1e7)] == [
         "1.5", "1000.0", "1.23456789E7", "1.0E-4", "0.001", "1.0E7",
     ]
+
+
+def test_numbers_as_written(spark, tmp_path):
+    # Made-up payloads: numbers written with trailing zeros and exponents, and a nested key reused.
+    payloads = ['{"r":0.8490,"e":1E+2,"o":{"r":7},"i":12}', '{"r":1.50,"r":2.50}']
+    rows = [("logs.app", 0, i, 0, None, bytearray(p.encode())) for i, p in enumerate(payloads)]
+    spark.createDataFrame(
+        rows, "topic string, kafka_partition int, kafka_offset bigint, kafka_ts bigint, msg_key binary, value binary"
+    ).selectExpr("topic", "kafka_partition", "kafka_offset", "timestamp_micros(kafka_ts) AS kafka_ts", "value").write.parquet(
+        str(tmp_path / "log_messages.parquet")
+    )
+    got = {(r.kafka_offset, r.json_key): (r.json_type, r.value_text) for r in q.parse_json(spark, str(tmp_path)).collect()}
+    assert got[(0, "r")] == ("number", "0.8490")
+    assert got[(0, "e")] == ("number", "1E+2")
+    assert got[(0, "i")] == ("number", "12")
+    assert got[(0, "o")] == ("object", None)
+    assert got[(1, "r")] == ("number", "2.50")
