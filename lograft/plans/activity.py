@@ -337,3 +337,17 @@ def exception_root_cause(spark: SparkSession, tables_dir: str, topic: str = T) -
         .groupBy("application_id", "root_class", "depth")
         .agg(F.count(F.lit(1)).alias("n_records"))
     )
+
+
+def log_volume_daily(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
+    """Records, payload bytes and errors per application, container and UTC day, for index capacity planning."""
+    r = accepted_records(
+        spark, tables_dir, topic,
+        payload_bytes=F.octet_length("value"),
+        is_error=tx.is_error(tx.level(F.col("fields"))),
+    )
+    return r.groupBy("application_id", "container_id", tx.utc_date(F.col("arrival_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.count_if("is_error").alias("n_errors"),
+    )

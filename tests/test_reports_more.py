@@ -182,3 +182,12 @@ def test_log_table_merge(spark, folder, acc):
     overlap = {r.doc_id: r.stored_rows for r in logtable.replay_overlap(spark, folder).collect()}
     counts = stored.groupby("doc_id").size()
     assert overlap == {d: int(counts[d]) for d in new_ids & set(stored["doc_id"])}
+
+
+def test_log_volume_daily(spark, folder, acc):
+    day = acc["arrival_ts"].dt.floor("D").dt.date
+    size = acc["text"].map(lambda t: len(t.encode("utf-8")))
+    frame = pd.DataFrame({"a": acc["application_id"], "c": acc["container_id"], "d": day, "b": size})
+    want = {(a, c, d): (len(g), int(g["b"].sum())) for (a, c, d), g in frame.groupby(["a", "c", "d"])}
+    got = {(r.application_id, r.container_id, r.day): (r.n_records, r.payload_bytes) for r in activity.log_volume_daily(spark, folder).collect()}
+    assert got == want
