@@ -208,3 +208,16 @@ def test_window_batches_same_with_or_without_copies(spark, odd):
     with_copies = bt.window_batches(nz.log_records(src.raw_messages(src.read_dump(spark, odd))), 10)
     without = bt.window_batches(nz.log_records(src.read_topic(spark, odd)), 10)
     assert canon(with_copies) == canon(without)
+
+
+def test_route_by_container_keeps_containers_together(spark, small):
+    from pyspark.sql import functions as F
+
+    from lograft.operators import batching as bt
+    from lograft.plans import normalization
+
+    routed = bt.route_by_container(normalization.log_stream(spark, small), partitions=4, salt=3)
+    placed = routed.select("container_id", F.spark_partition_id().alias("p")).distinct()
+    known = placed.where("container_id != 'UNKNOWN'")
+    assert known.count() == known.select("container_id").distinct().count()
+    assert routed.count() == normalization.log_stream(spark, small).count()
