@@ -96,40 +96,46 @@ def normalize(
     removed = list(removed)
     parsed = parse_payloads(raw, value=value, skip_keys=removed)
     kept = F.filter(F.col("members"), lambda m: ~m["key"].isin(*removed)) if removed else F.col("members")
-    # Render every kept value once; the container id is read from the rendered entries.
-    texts = F.transform(kept, lambda m: F.struct(m["key"].alias("key"), rendered(m, nested).alias("value")))
-    stage = parsed.select(*keep, texts.alias("_kept"))
+    stage = parsed.select(*keep, kept.alias("_kept"))
 
+    # The verdict needs only the container member, rendered on its own.  It is
+    # computed in projections (which share common subexpressions); the
+    # generator below only fences the finished columns from filter pushdown.
     container = F.filter(F.col("_kept"), lambda m: m["key"] == ids.CONTAINER_KEY)
-    has_container = F.size(container) > 0
-    container_text = F.get(container, 0)["value"]
+    stage = stage.select(
+        *keep, "_kept", (F.size(container) > 0).alias("_has_c"), rendered(F.get(container, 0), nested).alias("_ctext")
+    )
     derive = ids.application_id_epoch_aware if epoch_aware else ids.application_id
-    app = derive(container_text)
+    stage = stage.select(*keep, "_kept", "_has_c", "_ctext", derive(F.col("_ctext")).alias("_app"))
+    has_container = F.col("_has_c")
     reason = (
         F.when(F.col("_kept").isNull(), F.lit(MALFORMED))
-        .when(has_container & app.isNull(), F.lit(BAD_CONTAINER))
+        .when(has_container & F.col("_app").isNull(), F.lit(BAD_CONTAINER))
     )
-    other = F.filter(
-        F.col("_kept"), lambda m: ~m["key"].isin(ids.CONTAINER_KEY, ids.APPLICATION_KEY)
+    stage = stage.select(
+        *keep,
+        "_kept",
+        reason.alias("reason"),
+        F.coalesce(has_container & F.col("_kept").isNotNull(), F.lit(False)).alias("has_container"),
+        F.coalesce(F.exists(F.col("_kept"), lambda m: m["key"] == ids.APPLICATION_KEY), F.lit(False)).alias("had_app_id"),
+        F.when(reason.isNull(), F.when(has_container, F.col("_ctext")).otherwise(F.lit(ids.UNKNOWN))).alias("container_id"),
+        F.when(reason.isNull(), F.when(has_container, F.col("_app")).otherwise(F.lit(ids.UNKNOWN))).alias("application_id"),
     )
-    cid = F.when(has_container, container_text).otherwise(F.lit(ids.UNKNOWN))
-    aid = F.when(has_container, app).otherwise(F.lit(ids.UNKNOWN))
+    verdict = ["reason", "has_container", "had_app_id", "container_id", "application_id"]
+    frozen = _freeze(stage, [*keep, "_kept"], **{c: F.col(c) for c in verdict})
+    # The record itself is a plain projection, so queries that never read
+    # `fields` do not render any value.
+    other = F.filter(F.col("_kept"), lambda m: ~m["key"].isin(ids.CONTAINER_KEY, ids.APPLICATION_KEY))
     entries = F.concat(
-        other,
+        F.transform(other, lambda m: F.struct(m["key"].alias("key"), rendered(m, nested).alias("value"))),
         F.array(
-            F.struct(F.lit(ids.CONTAINER_KEY).alias("key"), cid.alias("value")),
-            F.struct(F.lit(ids.APPLICATION_KEY).alias("key"), aid.alias("value")),
+            F.struct(F.lit(ids.CONTAINER_KEY).alias("key"), F.col("container_id").alias("value")),
+            F.struct(F.lit(ids.APPLICATION_KEY).alias("key"), F.col("application_id").alias("value")),
         ),
     )
-    return _freeze(
-        stage,
-        keep,
-        reason=reason,
-        has_container=F.coalesce(has_container & F.col("_kept").isNotNull(), F.lit(False)),
-        had_app_id=F.coalesce(F.exists(F.col("_kept"), lambda m: m["key"] == ids.APPLICATION_KEY), F.lit(False)),
-        container_id=F.when(reason.isNull(), cid),
-        application_id=F.when(reason.isNull(), aid),
-        fields=F.when(reason.isNull(), F.map_from_entries(entries)),
+    fields = F.when(F.col("reason").isNull(), F.map_from_entries(entries))
+    return frozen.select(
+        *keep, "reason", "has_container", "had_app_id", "container_id", "application_id", fields.alias("fields")
     )
 
 
