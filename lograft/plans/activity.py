@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lograft.functions import ids
 from lograft.functions import text as tx
 from lograft.functions.json import STRICT_JSON
-from lograft.operators import normalize as nz
 from lograft.plans.records import KEY, accepted_records, attach_total, one_row_total
 from lograft.sources import topic as src
 
