@@ -71,6 +71,18 @@ def parse_payloads(
     return parsed.select(*keep, js.members(obj, kinds).alias("members"))
 
 
+# Rendering expressions are large; they only name columns, so each Spark
+# application builds them once and reuses them in every plan.
+_SHARED: dict[tuple, Column] = {}
+
+
+def _shared(spark, name: str, nested: str, build) -> Column:
+    key = (spark.sparkContext.applicationId, name, nested)
+    if key not in _SHARED:
+        _SHARED[key] = build()
+    return _SHARED[key]
+
+
 def rendered(member: Column, nested: str = "java") -> Column:
     """Text of one member's value: Java rendering (default) or compact JSON for nested values."""
     if nested == "json":
@@ -103,7 +115,10 @@ def normalize(
     # generator below only fences the finished columns from filter pushdown.
     container = F.filter(F.col("_kept"), lambda m: m["key"] == ids.CONTAINER_KEY)
     stage = stage.select(
-        *keep, "_kept", (F.size(container) > 0).alias("_has_c"), rendered(F.get(container, 0), nested).alias("_ctext")
+        *keep,
+        "_kept",
+        (F.size(container) > 0).alias("_has_c"),
+        _shared(raw.sparkSession, "container", nested, lambda: rendered(F.get(container, 0), nested)).alias("_ctext"),
     )
     derive = ids.application_id_epoch_aware if epoch_aware else ids.application_id
     stage = stage.select(*keep, "_kept", "_has_c", "_ctext", derive(F.col("_ctext")).alias("_app"))
@@ -127,7 +142,12 @@ def normalize(
     # `fields` do not render any value.
     other = F.filter(F.col("_kept"), lambda m: ~m["key"].isin(ids.CONTAINER_KEY, ids.APPLICATION_KEY))
     entries = F.concat(
-        F.transform(other, lambda m: F.struct(m["key"].alias("key"), rendered(m, nested).alias("value"))),
+        _shared(
+            raw.sparkSession,
+            "entries",
+            nested,
+            lambda: F.transform(other, lambda m: F.struct(m["key"].alias("key"), rendered(m, nested).alias("value"))),
+        ),
         F.array(
             F.struct(F.lit(ids.CONTAINER_KEY).alias("key"), F.col("container_id").alias("value")),
             F.struct(F.lit(ids.APPLICATION_KEY).alias("key"), F.col("application_id").alias("value")),
