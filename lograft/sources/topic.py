@@ -8,6 +8,7 @@ U+FFFD; NULL payload stays NULL, an empty one is '').
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +119,18 @@ def kafka_stream(
     return kafka_records(reader.load())
 
 
+def starting_offsets(resume: DataFrame, topic: str) -> str:
+    """Kafka ``startingOffsets`` JSON from per-partition resume offsets.
+
+    ``resume`` has one row per partition of one topic (``kafka_partition``,
+    ``resume_offset``), so collecting it is bounded by the topic's partition
+    count.  Passing the result to ``kafka_stream`` restarts every partition
+    exactly where the consumer group stopped.
+    """
+    positions = {str(r.kafka_partition): int(r.resume_offset) for r in resume.select("kafka_partition", "resume_offset").collect()}
+    return json.dumps({topic: positions}, sort_keys=True)
+
+
 def kafka_records(kafka: DataFrame) -> DataFrame:
     """Map Kafka source columns to the raw record frame."""
     return kafka.select(

@@ -221,3 +221,14 @@ def test_route_by_container_keeps_containers_together(spark, small):
     known = placed.where("container_id != 'UNKNOWN'")
     assert known.count() == known.select("container_id").distinct().count()
     assert routed.count() == normalization.log_stream(spark, small).count()
+
+
+def test_resume_positions_become_starting_offsets(spark, small):
+    import json
+
+    from lograft.sources.topic import starting_offsets
+
+    resume = delivery.resume_from_commits(spark, small)
+    text = starting_offsets(resume, "logs.app")
+    positions = json.loads(text)["logs.app"]
+    assert positions == {str(r.kafka_partition): r.resume_offset for r in resume.collect()}
