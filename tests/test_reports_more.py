@@ -191,3 +191,80 @@ def test_log_volume_daily(spark, folder, acc):
     want = {(a, c, d): (len(g), int(g["b"].sum())) for (a, c, d), g in frame.groupby(["a", "c", "d"])}
     got = {(r.application_id, r.container_id, r.day): (r.n_records, r.payload_bytes) for r in activity.log_volume_daily(spark, folder).collect()}
     assert got == want
+
+
+def levels(acc):
+    return acc["fields"].map(lambda f: f["level"].strip().upper() if "level" in f else "NONE")
+
+
+def test_error_rates_and_top_loggers(spark, folder, acc):
+    lv = levels(acc)
+    err = lv.isin(["ERROR", "FATAL"])
+    frame = pd.DataFrame({"c": acc["container_id"], "e": err, "lg": acc["fields"].map(lambda f: f.get("logger_name"))})
+    want = {c: (len(g), int(g["e"].sum())) for c, g in frame.groupby("c")}
+    got = {r.container_id: (r.n_records, r.n_errors) for r in activity.error_rate_per_container(spark, folder).collect()}
+    assert got == want
+    errors = frame[frame["e"] & frame["lg"].notna()]
+    per = sorted(
+        ((lg, len(g), g["c"].nunique()) for lg, g in errors.groupby("lg")),
+        key=lambda t: (-t[1], t[0].encode("utf-8")),
+    )[:20]
+    got_top = [(r.rank, r.logger_name, r.n_errors, r.n_containers) for r in activity.top_error_loggers(spark, folder).orderBy("rank").collect()]
+    assert got_top == [(i + 1, lg, n, c) for i, (lg, n, c) in enumerate(per)]
+
+
+def test_lag_quantiles_within_rank_error(spark, folder, acc):
+    rows = []
+    for r in acc.itertuples():
+        e = event_time(r.fields.get("@timestamp"))
+        if e is not None:
+            rows.append((r.kafka_partition, r.arrival_ts.date(), (r.arrival_ts.to_pydatetime() - e).total_seconds()))
+    frame = pd.DataFrame(rows, columns=["p", "d", "lag"])
+    got = {(r.kafka_partition, r.day): r for r in activity.approx_lag_quantiles(spark, folder).collect()}
+    assert len(got) == frame.groupby(["p", "d"]).ngroups
+    for (p, d), g in frame.groupby(["p", "d"]):
+        lags = sorted(g["lag"])
+        n = len(lags)
+        r = got[(p, d)]
+        assert r.n == n
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, v in enumerate(lags) if abs(v - value) < 1e-6]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_distinct_containers_and_documents(spark, folder, acc):
+    day = acc["arrival_ts"].dt.date
+    frame = pd.DataFrame({"a": acc["application_id"], "d": day, "c": acc["container_id"]})
+    want = {(a, d): (g["c"].nunique(), len(g)) for (a, d), g in frame.groupby(["a", "d"])}
+    got = {(r.application_id, r.day): (r.est_containers, r.n_records) for r in activity.approx_distinct_containers(spark, folder).collect()}
+    assert got == want
+    docs = normalization.index_documents(spark, folder)
+    assert docs.count() == int(acc["fields"].map(len).sum())
+
+
+def test_replay_overlap_same_fields(spark, folder, acc):
+    stored = brute.table(folder, "stored_logs")
+    new = {f"logs.app-{r.kafka_partition}-{r.kafka_offset}": r.fields for r in acc.itertuples()}
+    stored_maps = {}
+    for r in stored.itertuples():
+        stored_maps.setdefault(r.doc_id, []).append(dict(r.fields))
+    want = {d: all(m == new[d] for m in maps) for d, maps in stored_maps.items() if d in new}
+    got = {r.doc_id: r.same_fields for r in logtable.replay_overlap(spark, folder).collect()}
+    assert got == want
+
+
+def test_archive_other_container(spark, folder):
+    lines = brute.table(folder, "archived_lines")
+    want = {}
+    for r in lines.itertuples():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        want.setdefault(r.file_path, 0)
+        if not text.strip():
+            continue
+        reason, cid, _, _ = jm.normalize(text)
+        m = re.search(r"([^/]+)\.[0-9]+\.jsonl$", r.file_path)
+        path_container = m.group(1) if m else ""
+        if reason is None and cid not in (path_container, "UNKNOWN"):
+            want[r.file_path] += 1
+    got = {r.file_path: r.n_other_container for r in logtable.archive_file_summary(spark, folder).collect()}
+    assert got == want
