@@ -155,10 +155,34 @@ def normalize(
     )
     fields = F.when(F.col("reason").isNull(), F.map_from_entries(entries))
     return frozen.select(
-        *keep, "reason", "has_container", "had_app_id", "container_id", "application_id", fields.alias("fields")
+        *keep, "reason", "has_container", "had_app_id", "container_id", "application_id", fields.alias("fields"), "_kept"
     )
 
 
+def only_fields(normalized: DataFrame, keys: Sequence[str], nested: str = "java") -> DataFrame:
+    """Replace ``fields`` by a map holding only ``keys`` (when present), rendering nothing else.
+
+    Reports that read a few fields use this so the full record map is never
+    built; values are rendered exactly as in the full map.
+    """
+    wanted = [k for k in keys if k not in (ids.CONTAINER_KEY, ids.APPLICATION_KEY)]
+    spark = normalized.sparkSession
+    subset = normalized.withColumn("_sub", F.filter(F.col("_kept"), lambda m: m["key"].isin(*wanted)))
+    entries = _shared(
+        spark,
+        "subset",
+        nested,
+        lambda: F.transform(F.col("_sub"), lambda m: F.struct(m["key"].alias("key"), rendered(m, nested).alias("value"))),
+    )
+    id_entries = [
+        F.struct(F.lit(k).alias("key"), F.col(c).alias("value"))
+        for k, c in ((ids.CONTAINER_KEY, "container_id"), (ids.APPLICATION_KEY, "application_id"))
+        if k in keys
+    ]
+    record = F.map_from_entries(F.concat(entries, F.array(*id_entries)) if id_entries else entries)
+    return subset.withColumn("fields", F.when(F.col("reason").isNull(), record)).drop("_sub")
+
+
 LOG_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "arrival_ts", "container_id", "application_id", "fields")
 
 

@@ -32,7 +32,7 @@ def records_per_application(spark: SparkSession, tables_dir: str, topic: str = T
 
 def level_counts_hourly(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """Records per application, UTC hour of arrival and severity level."""
-    r = accepted_records(spark, tables_dir, topic, level=tx.level(F.col("fields")))
+    r = accepted_records(spark, tables_dir, topic, field_keys=("level",), level=tx.level(F.col("fields")))
     return r.groupBy("application_id", tx.utc_hour(F.col("arrival_ts")).alias("hour"), "level").agg(
         F.count(F.lit(1)).alias("n_records")
     )
@@ -40,7 +40,7 @@ def level_counts_hourly(spark: SparkSession, tables_dir: str, topic: str = T) ->
 
 def error_rate_per_container(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """Share of ERROR and FATAL records per container."""
-    r = accepted_records(spark, tables_dir, topic, level=tx.level(F.col("fields")))
+    r = accepted_records(spark, tables_dir, topic, field_keys=("level",), level=tx.level(F.col("fields")))
     return (
         r.groupBy("container_id")
         .agg(
@@ -55,7 +55,12 @@ def error_rate_per_container(spark: SparkSession, tables_dir: str, topic: str =
 def top_error_loggers(spark: SparkSession, tables_dir: str, topic: str = T, k: int = 20) -> DataFrame:
     """The k loggers with most error records (ties by name), with the containers involved."""
     r = accepted_records(
-        spark, tables_dir, topic, level=tx.level(F.col("fields")), logger_name=F.col("fields")["logger_name"]
+        spark,
+        tables_dir,
+        topic,
+        field_keys=("level", "logger_name"),
+        level=tx.level(F.col("fields")),
+        logger_name=F.col("fields")["logger_name"],
     )
     errors = r.where(tx.is_error(F.col("level")) & F.col("logger_name").isNotNull())
     per_logger = errors.groupBy("logger_name").agg(
@@ -68,7 +73,7 @@ def top_error_loggers(spark: SparkSession, tables_dir: str, topic: str = T, k: i
 
 def late_records(spark: SparkSession, tables_dir: str, topic: str = T, d: float = 300.0) -> DataFrame:
     """Records that arrived more than ``d`` seconds after the time stamped in them."""
-    r = accepted_records(spark, tables_dir, topic, event_ts=tx.event_time(F.col("fields")["@timestamp"]))
+    r = accepted_records(spark, tables_dir, topic, field_keys=("@timestamp",), event_ts=tx.event_time(F.col("fields")["@timestamp"]))
     lag = tx.seconds_between(F.col("arrival_ts"), F.col("event_ts"))
     return r.where(F.col("event_ts").isNotNull() & (lag > d)).select(
         *KEY, "container_id", "event_ts", "arrival_ts", lag.alias("lag_seconds")
@@ -77,7 +82,7 @@ def late_records(spark: SparkSession, tables_dir: str, topic: str = T, d: float
 
 def container_activity_spans(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """First and last arrival, record count and distinct hosts per container."""
-    r = accepted_records(spark, tables_dir, topic, source_host=F.col("fields")["source_host"])
+    r = accepted_records(spark, tables_dir, topic, field_keys=("source_host",), source_host=F.col("fields")["source_host"])
     return (
         r.where(F.col("container_id") != ids.UNKNOWN)
         .groupBy("container_id")
@@ -125,7 +130,7 @@ def approx_distinct_containers(spark: SparkSession, tables_dir: str, topic: str
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str, topic: str = T, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of delivery lag per partition and UTC day (rank error <= n/accuracy)."""
-    r = accepted_records(spark, tables_dir, topic, event_ts=tx.event_time(F.col("fields")["@timestamp"]))
+    r = accepted_records(spark, tables_dir, topic, field_keys=("@timestamp",), event_ts=tx.event_time(F.col("fields")["@timestamp"]))
     lags = r.where(F.col("event_ts").isNotNull()).select(
         "kafka_partition",
         tx.utc_date(F.col("arrival_ts")).alias("day"),
@@ -140,7 +145,7 @@ def approx_lag_quantiles(spark: SparkSession, tables_dir: str, topic: str = T, a
 
 def heavy_hitter_messages(spark: SparkSession, tables_dir: str, topic: str = T, s: float = 0.005) -> DataFrame:
     """Digit-masked message shapes holding at least a share ``s`` of records with a message."""
-    r = accepted_records(spark, tables_dir, topic, template=tx.digit_template(F.col("fields")["message"]))
+    r = accepted_records(spark, tables_dir, topic, field_keys=("message",), template=tx.digit_template(F.col("fields")["message"]))
     with_message = r.where(F.col("template").isNotNull())
     counts = with_message.groupBy("template").agg(F.count(F.lit(1)).alias("est_count"))
     total = one_row_total(counts, "n_total", F.sum("est_count"))
@@ -171,7 +176,7 @@ def message_template(message):
 
 def message_templates(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """Recurring message templates with record, application and container counts and an example."""
-    r = accepted_records(spark, tables_dir, topic, message=F.col("fields")["message"])
+    r = accepted_records(spark, tables_dir, topic, field_keys=("message",), message=F.col("fields")["message"])
     t = r.where(F.col("message").isNotNull()).withColumn("template", message_template(F.col("message")))
     return t.groupBy("template").agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -198,7 +203,7 @@ def error_burst_anomaly(
     when its share lies ``z`` deviations above the mean and it holds at least
     ``min_errors`` errors.
     """
-    r = accepted_records(spark, tables_dir, topic, level=tx.level(F.col("fields")))
+    r = accepted_records(spark, tables_dir, topic, field_keys=("level",), level=tx.level(F.col("fields")))
     start = tx.utc_floor(F.col("arrival_ts"), window_seconds)
     windows = r.groupBy("application_id", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if(tx.is_error(F.col("level"))).alias("n_errors")
@@ -238,7 +243,7 @@ def application_attempts(spark: SparkSession, tables_dir: str, topic: str = T) -
 def timestamp_format_audit(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """How records write ``@timestamp``, per source host."""
     r = accepted_records(
-        spark, tables_dir, topic,
+        spark, tables_dir, topic, field_keys=("source_host", "@timestamp"),
         source_host=F.col("fields")["source_host"],
         ts_format=tx.timestamp_format(F.col("fields")["@timestamp"]),
     )
@@ -263,7 +268,7 @@ def term_pattern(term: str) -> str:
 
 def message_term_search(spark: SparkSession, tables_dir: str, topic: str = T, term: str = "retrying") -> DataFrame:
     """Records whose message holds ``term`` as a whole word, ignoring case."""
-    r = accepted_records(spark, tables_dir, topic, message=F.col("fields")["message"])
+    r = accepted_records(spark, tables_dir, topic, field_keys=("message",), message=F.col("fields")["message"])
     return r.where(F.col("message").rlike(term_pattern(term))).select(
         *KEY, "container_id", "arrival_ts", "message"
     )
@@ -272,7 +277,12 @@ def message_term_search(spark: SparkSession, tables_dir: str, topic: str = T, te
 def host_level_matrix(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """Records per source host and severity level, one column per level."""
     r = accepted_records(
-        spark, tables_dir, topic, source_host=F.col("fields")["source_host"], level=tx.level(F.col("fields"))
+        spark,
+        tables_dir,
+        topic,
+        field_keys=("source_host", "level"),
+        source_host=F.col("fields")["source_host"],
+        level=tx.level(F.col("fields")),
     )
     lv = F.col("level")
     return r.groupBy("source_host").agg(
@@ -341,7 +351,7 @@ def exception_root_cause(spark: SparkSession, tables_dir: str, topic: str = T) -
 def log_volume_daily(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """Records, payload bytes and errors per application, container and UTC day, for index capacity planning."""
     r = accepted_records(
-        spark, tables_dir, topic,
+        spark, tables_dir, topic, field_keys=("level",),
         payload_bytes=F.octet_length("value"),
         is_error=tx.is_error(tx.level(F.col("fields"))),
     )

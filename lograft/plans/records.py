@@ -7,6 +7,8 @@ then moves a handful of narrow columns per message instead of whole payloads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,20 @@ def accepted_records(
     spark: SparkSession,
     tables_dir: str,
     topic: str | None = src.DEFAULT_TOPIC,
+    field_keys: Sequence[str] | None = None,
     **columns: Column,
 ) -> DataFrame:
     """Accepted records with identity, arrival time, both ids and ``columns`` computed from them.
 
     ``columns`` may use ``fields`` (the normalised map) but must not return
     maps themselves; copies of a message collapse on all selected columns.
+    With ``field_keys``, ``fields`` holds only those keys, so only the values a
+    report reads are rendered.
     """
     raw = src.raw_messages(src.read_dump(spark, tables_dir), topic)
     logs = nz.accepted(nz.normalize(raw))
+    if field_keys is not None:
+        logs = nz.only_fields(logs, field_keys)
     extra = [c.alias(name) for name, c in columns.items()]
     return logs.select(*KEY, "arrival_ts", "container_id", "application_id", *extra).distinct()
 
