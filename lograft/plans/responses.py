@@ -49,6 +49,31 @@ HAVING count(*) >= 2
 """
 
 
+# Index freshness per collection and UTC hour of the batch window, for the
+# default target of 60 seconds; delays are whole microseconds until the end.
+INDEX_DELIVERY_DELAY_SQL = """
+WITH batches AS (
+    SELECT collection, container_id, window_start, max(window_end) AS window_end,
+           min(sent_ts) FILTER (WHERE error IS NULL) AS delivered_ts
+    FROM update_responses
+    GROUP BY 1, 2, 3
+), delays AS (
+    SELECT collection, date_trunc('hour', window_start) AS hour, delivered_ts,
+           epoch_us(delivered_ts) - epoch_us(window_end) AS delay_us
+    FROM batches
+)
+SELECT collection, hour,
+       count(*) AS n_batches,
+       count(delivered_ts) AS n_delivered,
+       count(*) - count(delivered_ts) AS n_never_delivered,
+       count(*) FILTER (WHERE delay_us <= 60000000) AS n_within_slo,
+       sum(delay_us) / count(delay_us) / 1000000.0 AS mean_delay_s,
+       max(delay_us) / 1000000.0 AS max_delay_s
+FROM delays
+GROUP BY 1, 2
+"""
+
+
 def index_errors(responses: DataFrame) -> DataFrame:
     """Responses that carry an error, whatever their status."""
     return responses.where(F.col("error").isNotNull()).select(
@@ -83,6 +108,37 @@ def response_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def index_delivery_delay(spark: SparkSession, tables_dir: str, slo: float = 60.0) -> DataFrame:
+    """How soon after its window closed each batch reached the index, per collection and hour.
+
+    A batch is a collection, container and window; it is delivered by its
+    first request without an error, and its delay is that request's send
+    time minus the window end.  Per UTC hour of the window start: batches,
+    delivered and never-delivered batches, batches delivered within ``slo``
+    seconds, and the mean and largest delay of the delivered ones.  Resends
+    collapse per batch first (hash aggregation on the batch key, so a busy
+    container spreads over its windows); the second aggregation is one row
+    per hour.
+    """
+    r = tb.update_responses(spark, tables_dir)
+    batches = r.groupBy("collection", "container_id", "window_start").agg(
+        F.max("window_end").alias("window_end"),
+        F.min(F.when(F.col("error").isNull(), F.col("sent_ts"))).alias("delivered_ts"),
+    )
+    delay_us = F.unix_micros("delivered_ts") - F.unix_micros("window_end")
+    delays = batches.select(
+        "collection", tx.utc_hour(F.col("window_start")).alias("hour"), "delivered_ts", delay_us.alias("delay_us")
+    )
+    return delays.groupBy("collection", "hour").agg(
+        F.count(F.lit(1)).alias("n_batches"),
+        F.count("delivered_ts").alias("n_delivered"),
+        (F.count(F.lit(1)) - F.count("delivered_ts")).alias("n_never_delivered"),
+        F.count_if(F.col("delay_us") <= F.lit(int(round(slo * 1_000_000)))).alias("n_within_slo"),
+        (F.sum("delay_us") / F.count("delay_us") / F.lit(1_000_000.0)).alias("mean_delay_s"),
+        (F.max("delay_us") / F.lit(1_000_000.0)).alias("max_delay_s"),
+    )
+
+
 def slow_requests(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The k requests with the longest server time (ties by request id)."""
     r = tb.update_responses(spark, tables_dir).where(F.col("qtime_ms").isNotNull())

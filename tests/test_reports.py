@@ -140,6 +140,7 @@ SQL_CASES = [
     (responses.response_error_rate, responses.RESPONSE_ERROR_RATE_SQL),
     (responses.slow_requests, responses.SLOW_REQUESTS_SQL),
     (responses.resent_batches, responses.RESENT_BATCHES_SQL),
+    (responses.index_delivery_delay, responses.INDEX_DELIVERY_DELAY_SQL),
     (logtable.log_date_partition_counts, logtable.LOG_DATE_PARTITIONS_SQL),
     (delivery.repeated_export_rows, delivery.REPEATED_EXPORT_ROWS_SQL),
     (delivery.duplicate_deliveries, delivery.DUPLICATE_DELIVERIES_SQL),
