@@ -27,6 +27,8 @@ from lograft.llm.text import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded chunks that a worker remembers.
 REMEMBERED = 500_000
+#: Longest piece, in bytes, that is merged side by side with others.
+SIDE_BY_SIDE = 64
 _NONE = np.int64(1) << np.int64(62)
 
 
@@ -105,6 +107,47 @@ class BytePairs:
         ends = (4 * np.cumsum(left.sum(1))).tolist()
         return [packed[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
+    def merge_long(self, piece: bytes) -> bytes:
+        """The same for one long piece, whose merges follow each other anyway."""
+        width = 1 << (len(piece) - 1).bit_length()
+        token = self.bytes[np.frombuffer(piece, np.uint8)].tolist()
+        after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
+        ranks, nothing = self.ranks, (1 << 62)
+        text = [piece[i : i + 1] for i in range(len(piece))]
+
+        def pair(left: int) -> int:
+            right = after[left]
+            rank = ranks.get(text[left] + text[right]) if right < len(token) else None
+            return nothing if rank is None else rank * width + left
+
+        tree = [nothing] * width + [pair(i) for i in range(len(token))] + [nothing] * (width - len(token))
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def update(at: int, value: int) -> None:
+            node = at + width
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                a, b = tree[2 * node], tree[2 * node + 1]
+                low = a if a < b else b
+                if tree[node] == low:
+                    break
+                tree[node] = low
+
+        while tree[1] < nothing:
+            rank, left = divmod(tree[1], width)
+            right = after[left]
+            token[left], text[left], after[left] = rank, text[left] + text[right], after[right]
+            token[right] = -1
+            if after[left] < len(token):
+                before[after[left]] = left
+            update(right, nothing)
+            update(left, pair(left))
+            if before[left] >= 0:
+                update(before[left], pair(before[left]))
+        return np.array([t for t in token if t >= 0], "<u4").tobytes()
+
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of each piece.  A piece that is itself a token is not merged."""
         out = [b""] * len(pieces)
@@ -113,6 +156,8 @@ class BytePairs:
             whole = self.ranks.get(piece)
             if whole is not None:
                 out[i] = whole.to_bytes(4, "little")
+            elif len(piece) > SIDE_BY_SIDE:
+                out[i] = self.merge_long(piece)
             else:
                 by_size.setdefault((len(piece) - 1).bit_length(), []).append(i)
         for size, members in by_size.items():

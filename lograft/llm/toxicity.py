@@ -56,8 +56,8 @@ def document_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ftrl(
-    examples: list[np.ndarray], labels: np.ndarray, passes: int = 6, alpha: float = 0.3, beta: float = 1.0,
-    l1: float = 1.0, l2: float = 0.1,
+    examples: list[np.ndarray], labels: np.ndarray, passes: int = 6, alpha: float = 2.0, beta: float = 1.0,
+    l1: float = 10.0, l2: float = 0.1,
 ) -> ToxicityModel:
     """Weights from lists of feature numbers and labels (0 or 1).  Without both labels all weights are 0."""
     z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
