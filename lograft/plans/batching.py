@@ -57,22 +57,16 @@ def index_write(
     ca_file: str | None = None,
     w: int = 10,
     max_docs: int | None = None,
-    kerberos_host: str | None = None,
+    kerberos: bool = False,
 ) -> DataFrame:
     """Send every container-window batch as one bulk add; one response row per request.
 
     With ``urls`` the requests go to the index service (TLS trust store
-    ``ca_file``; Kerberos/SPNEGO for ``kerberos_host`` when given); without,
-    each request is written as a JSON file under the run folder for later
-    bulk loading.
+    ``ca_file``; Kerberos/SPNEGO with ``kerberos``); without, requests are
+    written under the run folder for later bulk loading.
     """
     folder = run_folder(spark, "index_write")
-    auth = ix.kerberos_headers(kerberos_host) if kerberos_host else None
-    transport = (
-        ix.HttpTransport(urls, collection, ca_file=ca_file, auth_headers=auth)
-        if urls
-        else ix.FolderTransport(f"{folder}/requests", collection)
-    )
+    transport = ix.index_transport(folder, collection, urls, ca_file, kerberos)
     logs = nz.log_records(src.raw_messages(src.read_dump(spark, tables_dir), topic))
     stored = _send_and_store(spark, logs, transport, w, max_docs, folder)
     return stored.select("container_id", "window_start", "n_docs", "status", "error")
@@ -126,9 +120,11 @@ def index_logs_backfill(
     w: int = 10,
     collection: str = DEFAULT_COLLECTION,
     urls: str | None = None,
+    ca_file: str | None = None,
+    kerberos: bool = False,
 ) -> DataFrame:
     """Replay the stored topic into the index, one bulk request per container and window."""
     folder = run_folder(spark, "index_logs_backfill")
-    transport = ix.HttpTransport(urls, collection) if urls else ix.FolderTransport(f"{folder}/requests", collection)
+    transport = ix.index_transport(folder, collection, urls, ca_file, kerberos)
     raw = src.raw_messages(src.read_dump(spark, tables_dir), topic)
     return index_backfill(spark, raw, transport, folder, seconds=w)
