@@ -11,12 +11,12 @@ APPLICATION_KEY = "yarnApplicationId"
 UNKNOWN = "UNKNOWN"
 
 # A YARN container id, optionally with the epoch token: container_e03_<rm start>_<app seq>_<attempt>_<n>.
-EPOCH_CONTAINER_PATTERN = r"^container_(?:e[0-9]+_)?([0-9]+)_([0-9]+)_[0-9]+_[0-9]+$"
+EPOCH_CONTAINER_PATTERN = r"^container_(?:e[0-9]+_)?([0-9]+)_([0-9]+)_[0-9]+_[0-9]+\z"
 
 
 def id_tokens(container_id: Column) -> Column:
     """Split a container id at every ``_`` after dropping trailing empty tokens."""
-    return F.split(F.regexp_replace(container_id, "_+$", ""), "_")
+    return F.split(F.regexp_replace(container_id, r"_+\z", ""), "_")
 
 
 def application_id(container_id: Column) -> Column:
@@ -50,7 +50,7 @@ def attempt_number(container_id: Column) -> Column:
     """Second-to-last token of the container id as an integer, NULL when not all digits."""
     tokens = id_tokens(container_id)
     token = F.get(tokens, F.size(tokens) - 2)
-    return F.when(token.rlike("^[0-9]+$"), token.try_cast("decimal(38,0)"))
+    return F.when(token.rlike(r"^[0-9]+\z"), token.try_cast("decimal(38,0)"))
 
 
 def message_id(topic: Column, partition: Column, offset: Column) -> Column:

@@ -30,9 +30,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Member type names reported for parsed values.
 JSON_TYPES = ("string", "number", "boolean", "null", "object", "array")
 
-# Objects nested deeper than this are rendered as compact JSON instead of the
-# Java ``{k=v}`` form; log records in practice nest a handful of levels.
-MAX_RENDER_DEPTH = 10
+# One JSON token: a string, a bracket, comma or colon, or a literal.  Strings are matched
+# possessively, so that a text with many thousand escapes cannot overflow the stack.
+TOKEN = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\],:]|[^"{}\[\],:\s]++)'
+
+# Levels in which a key repeated within one nested object is reduced to its last value.
+REPEATED_KEY_LEVELS = 6
 
 _MEMBER = "struct<key:string,text:string,kind:string>"
 
@@ -113,7 +116,7 @@ def _dedup_linked(items: Column) -> Column:
     return F.aggregate(items, empty, step)
 
 
-def java_text(text: Column, kind: Column, depth: int = MAX_RENDER_DEPTH) -> Column:
+def java_text(text: Column, kind: Column, depth: int = REPEATED_KEY_LEVELS) -> Column:
     """Render one value the way Java's ``String.valueOf`` renders Jackson's map values.
 
     Strings are unquoted, numbers and booleans keep their text, JSON null is
@@ -121,13 +124,75 @@ def java_text(text: Column, kind: Column, depth: int = MAX_RENDER_DEPTH) -> Colu
     ``[v1, v2]``; nested values follow the same rules.
     """
     nested = kind.isin("object", "array")
-    return F.when(text.isNull(), F.lit("null")).when(nested, _render_nested(text, depth)).otherwise(text)
+    plain = F.when((kind == "number") & text.startswith('"'), F.btrim(text, F.lit('"'))).otherwise(text)  # "Infinity"
+    return F.when(text.isNull(), F.lit("null")).when(
+        nested, F.when(_repeats_keys(text), _render_nested(text, depth)).otherwise(_render_tokens(text))
+    ).otherwise(plain)
+
+
+def tokens(text: Column) -> Column:
+    """The JSON tokens of ``text`` in order, white space left out."""
+    return F.regexp_extract_all(text, F.lit(TOKEN), F.lit(1))
+
+
+def _render_tokens(text: Column) -> Column:
+    """Java rendering of a nested value of any depth, token by token."""
+
+    def spell(token: Column) -> Column:
+        string = F.when(
+            F.contains(token, F.lit("\\")), F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 0)
+        ).otherwise(F.substring(token, F.lit(2), F.length(token) - 2))
+        return (
+            F.when(token.startswith('"'), string).when(token == ":", F.lit("=")).when(token == ",", F.lit(", ")).otherwise(token)
+        )
+
+    return F.array_join(F.transform(tokens(text), spell), "")
+
+
+def _repeats_keys(text: Column) -> Column:
+    """True when some object in ``text`` may repeat a key: a variant, which holds each key once, then has fewer."""
+    colons = lambda t: F.size(F.filter(tokens(t), lambda x: x == ":"))
+    return F.coalesce(colons(text) != colons(F.to_json(F.try_parse_json(text))), F.lit(True))
+
+
+def written_members(payload: Column) -> Column:
+    """The tokens of each top-level member's value, exactly as written, in the order of ``parse_object``."""
+    none = F.array().cast("array<string>")
+    start = F.struct(
+        F.lit(0).alias("depth"), none.alias("own"), F.array().cast("array<array<string>>").alias("done")
+    )
+
+    def step(state: Column, token: Column) -> Column:
+        depth, own, done = state["depth"], state["own"], state["done"]
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        top = depth == 1
+        ends = top & ((token == ",") | closes)
+        return F.struct(
+            # After the object nothing counts any more.
+            F.when(top & closes, F.lit(-1)).when(depth < 0, depth).when(opens, depth + 1).when(closes, depth - 1).otherwise(depth).alias("depth"),
+            # The key and colon before a value are dropped once the colon is there.
+            F.when(ends | (depth <= 0) | (top & (token == ":")), none).otherwise(F.array_append(own, token)).alias("own"),
+            F.when(ends & (F.size(own) > 0), F.array_append(done, own)).otherwise(done).alias("done"),
+        )
+
+    return F.aggregate(tokens(payload), start, step)["done"]
+
+
+def with_written_numbers(text: Column, written: Column) -> Column:
+    """A value's compact JSON with its numbers as they were written.
+
+    ``text`` is the reader's rendering and ``written`` the value's original tokens; they match one to one.
+    """
+    is_number = lambda token: token.rlike(r"\A-?[0-9]")
+    own = tokens(text)
+    merged = F.zip_with(own, written, lambda mine, theirs: F.when(is_number(theirs), theirs).otherwise(mine))
+    return F.when(F.size(own) == F.size(written), F.array_join(merged, "")).otherwise(text)
 
 
 def _render_nested(text: Column, depth: int) -> Column:
-    """Java rendering of a compact JSON object or array text, to a fixed depth."""
+    """The same for objects that repeat keys; levels below ``depth`` keep repeated keys."""
     if depth <= 0:
-        return text
+        return _render_tokens(text)
     is_object = text.startswith("{")
     obj = F.from_json(text, "map<string,string>", STRICT_JSON)
     obj_items = F.zip_with(
@@ -145,7 +210,8 @@ def _render_nested(text: Column, depth: int) -> Column:
         items,
         lambda x: F.concat(
             F.coalesce(F.concat(x["key"], F.lit("=")), F.lit("")),
-            java_text(x["text"], x["kind"], depth - 1),
+            F.when(x["text"].isNull(), F.lit("null")).when(x["kind"].isin("object", "array"), _render_nested(x["text"], depth - 1))
+            .otherwise(F.when(x["kind"] == "number", F.btrim(x["text"], F.lit('"'))).otherwise(x["text"])),
         ),
     )
     return F.concat(

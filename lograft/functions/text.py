@@ -11,15 +11,15 @@ ERROR_LEVELS = ("ERROR", "FATAL")
 NO_LEVEL = "NONE"
 
 # ISO-8601 date-time: `T` or space, optional fraction, optional `Z` or +-HH:MM.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-EPOCH_MILLIS = r"^-?[0-9]+$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+EPOCH_MILLIS = r"^-?[0-9]+\z"
 
 # Formats of `@timestamp`, most specific first.
 TIMESTAMP_FORMATS = (
-    ("iso_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"),
-    ("iso_offset", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{2}:[0-9]{2}$"),
+    ("iso_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"),
+    ("iso_offset", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{2}:[0-9]{2}\z"),
     ("iso_other", ISO_DATETIME),
-    ("epoch_number", r"^[0-9]+$"),
+    ("epoch_number", r"^[0-9]+\z"),
 )
 
 
@@ -40,7 +40,7 @@ def is_error(level_col: Column) -> Column:
 def iso_instant(stamp: Column) -> Column:
     """Parse an ISO-8601 date-time text; a text without zone is read as UTC whatever the session zone."""
     iso = F.regexp_replace(stamp, " ", "T")
-    zoned = F.when(stamp.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), iso).otherwise(F.concat(iso, F.lit("Z")))
+    zoned = F.when(stamp.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), iso).otherwise(F.concat(iso, F.lit("Z")))
     return F.when(stamp.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
@@ -63,7 +63,7 @@ def event_time(stamp: Column) -> Column:
     """Read ``@timestamp`` as an ISO-8601 date-time (UTC when no zone) or epoch milliseconds."""
     return (
         F.when(stamp.rlike(ISO_DATETIME), iso_instant(stamp))
-        .when(stamp.rlike(EPOCH_MILLIS), F.timestamp_millis(stamp.try_cast("bigint")))
+        .when(stamp.rlike(EPOCH_MILLIS), F.timestamp_micros(F.try_multiply(stamp.try_cast("bigint"), F.lit(1000))))
     )
 
 
@@ -81,5 +81,5 @@ def digit_template(message: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds as a double (microsecond precision)."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+    """``later - earlier`` in seconds as a double (microsecond precision), NULL beyond the range of a long."""
+    return F.try_subtract(F.unix_micros(later), F.unix_micros(earlier)) / F.lit(1_000_000.0)

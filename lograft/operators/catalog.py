@@ -49,19 +49,9 @@ def field_catalog(logs: DataFrame) -> DataFrame:
     return stats.select("field_name", "n_records", "n_null", guess.alias("guessed_type"))
 
 
-# Widest typed view built by default: the catalogue becomes the view's schema on the driver,
-# so its size is checked before it is fetched rather than trusted to stay small.
-MAX_VIEW_FIELDS = 5000
-
-
-def catalog_columns(catalog: DataFrame, max_fields: int = MAX_VIEW_FIELDS) -> list[tuple[str, str]]:
-    """Fetch ``(field_name, guessed_type)`` pairs, refusing a catalogue wider than ``max_fields``."""
-    rows = catalog.select("field_name", "guessed_type").limit(max_fields + 1).collect()
-    if len(rows) > max_fields:
-        raise ValueError(
-            f"more than {max_fields} distinct fields; raise max_fields or read the fields map directly"
-        )
-    return [(r.field_name, r.guessed_type) for r in rows]
+def catalog_columns(catalog: DataFrame) -> list[tuple[str, str]]:
+    """``(field_name, guessed_type)`` of every field: the driver needs one for each column of the view."""
+    return [(r.field_name, r.guessed_type) for r in catalog.select("field_name", "guessed_type").collect()]
 
 
 def column_names(names: list[str]) -> dict[str, str]:

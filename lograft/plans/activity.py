@@ -7,7 +7,7 @@ a hot container or application only concentrates pre-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.functions import ids
@@ -167,8 +167,8 @@ TEMPLATE_MASKS = (
 
 
 def message_template(message):
-    """Template of a message: first line, trimmed, with variable parts masked."""
-    out = tx.strip_space(F.split(message, r"\r?\n", 2)[0])
+    """Template of a message: its whole text, trimmed, with variable parts masked."""
+    out = tx.strip_space(message)
     for pattern, mask in TEMPLATE_MASKS:
         out = F.regexp_replace(out, pattern, mask)
     return F.regexp_replace(out, r"\s+", " ")
@@ -324,22 +324,21 @@ def exception_class_counts(spark: SparkSession, tables_dir: str, topic: str = T)
     )
 
 
-# Cause chains longer than this are followed no further.
-MAX_CAUSE_DEPTH = 32
-
-
 def exception_root_cause(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """Innermost cause of each logged exception, counted per application, class and chain depth."""
     exc = _exception()
-    paths = ["$" + ".cause" * level for level in range(MAX_CAUSE_DEPTH + 1)]
-    is_object = [F.schema_of_variant(F.try_variant_get(exc, p, "variant")).startswith("OBJECT") for p in paths]
-    # The chain is contiguous, so its depth is the number of cause levels that are objects.
-    depth = sum((F.when(o, 1).otherwise(0) for o in is_object[1:]), F.lit(0))
-    root = F.when(is_object[-1], _string_at(exc, paths[-1] + ".exception_class"))
-    for level in range(MAX_CAUSE_DEPTH - 1, -1, -1):
-        root = F.when(is_object[level + 1], root).otherwise(_string_at(exc, paths[level] + ".exception_class"))
+
+    def follow(state: Column, _: Column) -> Column:
+        cause = F.try_variant_get(state["node"], "$.cause", "variant")
+        deeper = F.struct(cause.alias("node"), (state["depth"] + 1).alias("depth"))
+        return F.when(F.schema_of_variant(cause).startswith("OBJECT"), deeper).otherwise(state)
+
+    # A payload nests no deeper than it has opening braces.
+    braces = F.length("value") - F.length(F.replace(F.col("value"), F.lit("{"), F.lit("")))
+    last = F.aggregate(F.sequence(F.lit(1), F.greatest(braces, F.lit(1))), F.struct(exc.alias("node"), F.lit(0).alias("depth")), follow)
+    depth, root = last["depth"], _string_at(last["node"], "$.exception_class")
     r = accepted_records(
-        spark, tables_dir, topic, has_exception=exc.isNotNull(), depth=depth.cast("int"), root_class=root
+        spark, tables_dir, topic, has_exception=exc.isNotNull(), depth=depth, root_class=root
     )
     return (
         r.where("has_exception")

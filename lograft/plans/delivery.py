@@ -78,12 +78,12 @@ GROUP BY 1, 2
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered at two or more offsets of one partition (producer retries).
 
-    Grouping by the payload bytes and collecting the set of offsets collapses
-    export copies (same offset) and finds retries in a single shuffle.
+    Grouping by the payload's SHA-256 and collecting the set of offsets collapses
+    export copies (same offset) and finds retries in a single, narrow shuffle.
     """
     dump = src.read_dump(spark, tables_dir)
     payloads = dump.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    groups = payloads.groupBy("topic", "kafka_partition", "value").agg(F.collect_set("kafka_offset").alias("offsets"))
+    groups = payloads.groupBy("topic", "kafka_partition", F.sha2("value", 256).alias("payload")).agg(F.collect_set("kafka_offset").alias("offsets"))
     return groups.where(F.size("offsets") >= 2).select(
         "topic",
         "kafka_partition",

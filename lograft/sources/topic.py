@@ -38,35 +38,17 @@ def read_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, DUMP_TABLE))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give a batch scan at least one partition per core before CPU-heavy parsing.
-
-    Parquet splits at row-group boundaries, so a small dump written as a few
-    large row groups would be parsed by a few tasks.  Large inputs already
-    have many more splits than cores and are left untouched (no shuffle).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_messages(
-    dump: DataFrame, topic: str | None = DEFAULT_TOPIC, payload_hash: bool = False, spread: bool = True
+    dump: DataFrame, topic: str | None = DEFAULT_TOPIC, payload_hash: bool = False
 ) -> DataFrame:
     """Raw records of one topic (all topics when ``topic`` is None); copies are kept.
 
     With ``payload_hash`` a ``payload_sha`` column holds the SHA-256 of the
     payload bytes, which tells byte-identical payloads apart from ones that
-    only decode to the same text.  ``spread=False`` skips the parallelism
-    floor, for callers that shuffle before parsing anyway.
+    only decode to the same text.
     """
     if topic is not None:
         dump = dump.where(F.col("topic") == F.lit(topic))
-    if spread:
-        dump = spread_for_parsing(dump)
     extra = [F.sha2(F.col("value"), 256).alias("payload_sha")] if payload_hash else []
     return dump.select(
         "topic",
@@ -91,7 +73,7 @@ def one_per_message(df: DataFrame) -> DataFrame:
 
 def read_topic(spark: SparkSession, tables_dir: str, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Bounded read of the topic dump: one raw row per distinct message."""
-    return one_per_message(raw_messages(read_dump(spark, tables_dir), topic, spread=False))
+    return one_per_message(raw_messages(read_dump(spark, tables_dir), topic))
 
 
 def kafka_stream(

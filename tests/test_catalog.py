@@ -56,13 +56,3 @@ def test_typed_view_columns(spark, small):
         assert types[ct.column_names([f for f, _ in catalog])[name]] == kind
     assert view.count() == logs.count()
     assert ct.column_names(["File", "file", "level"]) == {"File": "File", "file": "file_2", "level": "level"}
-
-
-def test_catalog_columns_refuses_a_wider_catalogue(spark, small):
-    logs = normalization.log_stream(spark, small)
-    catalog = ct.field_catalog(logs)
-    fields = ct.catalog_columns(catalog)
-    assert sorted(fields) == sorted((r.field_name, r.guessed_type) for r in catalog.collect())
-    assert sorted(ct.catalog_columns(catalog, max_fields=len(fields))) == sorted(fields)
-    with pytest.raises(ValueError):
-        ct.catalog_columns(catalog, max_fields=len(fields) - 1)

@@ -162,7 +162,7 @@ def test_payload_is_parsed_once(spark, small):
 
     from lograft.sources import topic as src
 
-    raw = src.raw_messages(src.read_dump(spark, small), spread=False)
+    raw = src.raw_messages(src.read_dump(spark, small))
     logs = nz.log_records(raw).where(F.col("fields")["level"] == "ERROR").where(F.col("container_id") != "UNKNOWN")
     plan = logs._jdf.queryExecution().executedPlan().toString()
     options = r"\(allowSingleQuotes,false\), \(allowNonNumericNumbers,false\), value#\d+"
