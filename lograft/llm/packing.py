@@ -40,6 +40,13 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _split(word: str) -> tuple[str, str]:
+        stem = word.rstrip(".,;:!?")
+        if not stem[-1:].isalpha():
+            stem = word
+        return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; NULL is an empty text."""
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
@@ -48,9 +55,12 @@ class WordTokenizer:
         if len(self.known) + len(missing) > REMEMBERED:
             self.known.clear()
             missing = every
-        words = list(missing)
+        # Case doesn't matter, and marks after a letter have tokens of their own, so only the rest is encoded.
+        split = {word: self._split(word) for word in missing}
+        words = list({part for parts in split.values() for part in parts}.difference(self.known))
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in split.items())
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
