@@ -26,7 +26,7 @@ from lograft.llm.text import slices
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Encoded words that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 900_000
 
 
 class WordTokenizer:
