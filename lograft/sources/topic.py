@@ -101,6 +101,26 @@ def kafka_stream(
     return kafka_records(reader.load())
 
 
+def kafka_batch(
+    spark: SparkSession,
+    topic: str,
+    bootstrap_servers: str,
+    options: Mapping[str, str] | None = None,
+    starting_offsets: str = "earliest",
+    ending_offsets: str = "latest",
+) -> DataFrame:
+    """Bounded read of one Kafka topic as raw records, for backfills; options as for ``kafka_stream``."""
+    reader = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .option("endingOffsets", ending_offsets)
+        .option("failOnDataLoss", "true")
+    )
+    return kafka_records(reader.options(**(options or {})).load())
+
+
 def starting_offsets(resume: DataFrame, topic: str) -> str:
     """Kafka ``startingOffsets`` JSON from per-partition resume offsets.
 

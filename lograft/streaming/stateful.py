@@ -26,31 +26,6 @@ KEY = list(src.MESSAGE_KEY)
 T = src.DEFAULT_TOPIC
 
 
-def merge_sessions(sessions: list[list[int]], gap_us: int) -> list[list[int]]:
-    """Merge ``[first, last, count]`` intervals whose neighbours are less than ``gap_us`` apart."""
-    merged: list[list[int]] = []
-    for first, last, count in sorted(sessions):
-        if merged and first - merged[-1][1] < gap_us:
-            merged[-1][1] = max(merged[-1][1], last)
-            merged[-1][2] += count
-        else:
-            merged.append([first, last, count])
-    return merged
-
-
-def _session_updater(gap_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = json.loads(state.get[0]) if state.exists else []
-        for pdf in batches:
-            sessions.extend([int(t), int(t), 1] for t in pdf["arrival_us"])
-        sessions = merge_sessions(sessions, gap_us)
-        snapshot = json.dumps(sessions)
-        state.update((snapshot,))
-        yield pd.DataFrame({"container_id": [key[0]], "sessions": [snapshot]})
-
-    return update
-
-
 def _snapshots(stream: DataFrame, spark: SparkSession, name: str) -> str:
     """Append each trigger's snapshots under its batch id; return the folder."""
     folder = run_folder(spark, name)
@@ -71,34 +46,6 @@ def _snapshots(stream: DataFrame, spark: SparkSession, name: str) -> str:
     return folder
 
 
-def container_sessions(logs: DataFrame, spark: SparkSession, gap_seconds: int = 300) -> DataFrame:
-    """Run the session stream to the end and return one row per container session.
-
-    State per container is its list of sessions (first arrival, last
-    arrival, records); a late record may extend, create or join sessions.
-    """
-    gap_us = gap_seconds * 1_000_000
-    arrivals = logs.select("container_id", F.unix_micros("arrival_ts").alias("arrival_us"))
-    stream = arrivals.groupBy("container_id").applyInPandasWithState(
-        _session_updater(gap_us),
-        "container_id string, sessions string",
-        "sessions string",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    folder = _snapshots(stream, spark, "container_sessions")
-    latest = spark.read.parquet(f"{folder}/snapshots").groupBy("container_id").agg(
-        F.max_by("sessions", "batch_id").alias("sessions")
-    )
-    rows = latest.select("container_id", F.explode(F.from_json("sessions", "array<array<bigint>>")).alias("s"))
-    return rows.select(
-        "container_id",
-        F.timestamp_micros(F.col("s")[0]).alias("session_start"),
-        F.timestamp_micros(F.col("s")[1] + F.lit(gap_us)).alias("session_end"),
-        F.col("s")[2].alias("n_records"),
-    )
-
-
 def copy_flags(deliveries: list[list[int]], span_us: int) -> list[list[int]]:
     """``[offset, ts, is_copy]`` per delivery: a copy has an earlier offset within ``span_us``.
 
