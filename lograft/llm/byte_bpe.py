@@ -40,6 +40,8 @@ class BytePairs:
         self.split = regex.compile(pattern)
         #: A space between two other characters begins a piece, whatever surrounds it.
         self.spaces = regex.compile(r"(?<!\s) (?!\s)")
+        #: What ``\s`` matches; ``str.isspace`` also counts the separators U+001C to U+001F.
+        self.white = frozenset(regex.findall(r"\s", "".join(map(chr, range(0x3001)))))
         self.tokens = {i: t for t, i in ranks.items()}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {
@@ -189,7 +191,7 @@ class BytePairs:
             self.known.clear()
             keys = every
         self.known.update(dict.fromkeys(keys))
-        usable = [k for k in keys if k[:2] == "  " or (k and not k[0].isspace() and not k[-1].isspace())]
+        usable = [k for k in keys if k[:2] == "  " or (k and k[0] not in self.white and k[-1] not in self.white)]
         find = self.split.findall
         split = [find(k[2:] if k[:2] == "  " else " " + k) for k in usable]
         distinct = list({p for pieces in split for p in pieces})
@@ -207,7 +209,7 @@ class BytePairs:
         packed: list[bytes | None] = []
         for p in parts:
             try:
-                packed.append(None if p[0][-1:].isspace() and len(p) > 1 else b"".join(map(get, p)))
+                packed.append(None if p[0][-1] in self.white and len(p) > 1 else b"".join(map(get, p)))
             except TypeError:  # a chunk that stands for nothing
                 packed.append(None)
         again = [i for i, ids in enumerate(packed) if ids is None]
