@@ -9,7 +9,6 @@ many documents there are.  Pieces then look up their place by length and rank.
 from __future__ import annotations
 
 import os
-import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -73,10 +72,11 @@ def _shipped(name: str) -> WordTokenizer:
 def cut_documents(
     documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Pieces of each row's token ids, an end-of-document id last: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
+    """Pieces of each row's token ids, an end-of-document id last: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
-    Only documents longer than ``capacity`` are cut, and only their last piece is shorter than it.  NULL and empty
-    texts are one id long.  ``part`` and ``place`` number the pieces of equal length: ``place`` counts them within a part.
+    ``ids`` holds little-endian 32-bit numbers.  Only documents longer than ``capacity`` are cut, and only their last
+    piece is shorter than it.  NULL and empty texts are one id long.  ``part`` and ``place`` number the pieces of equal
+    length: ``place`` counts them within a part.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows.sparkSession.sparkContext.addFile(tokenizer_file)
@@ -86,22 +86,23 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, seen = _shipped(name), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches):
-            found = []
+            found, pieces = [], []
             for row, ids in enumerate(tokenizer.encode(batch["text"].to_pylist())):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + capacity)]
                     length = len(own) // 4
-                    found.append((row, piece, start, length, zlib.crc32(own), int(seen[length])))
+                    found.append((row, piece, start, length, int(seen[length])))
+                    pieces.append(own)
                     seen[length] += 1
-            columns = np.array(found, np.int64).reshape(-1, 6).T
+            columns = np.array(found, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].take(pa.array(columns[0])), "piece": columns[1].astype(np.int32), "start": columns[2],
-                "length": columns[3], "ids_crc32": columns[4], "part": np.full(len(found), part, np.int32), "place": columns[5],
+                "length": columns[3], "ids": pa.array(pieces, pa.binary()), "part": np.full(len(found), part, np.int32), "place": columns[4],
             })
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, part int, place long")
+    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary, part int, place long")
 
 
 @dataclass(frozen=True)

@@ -128,6 +128,6 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document's place in training sequences of 4096 tokens."""
+    """Every document's place in training sequences of 4096 tokens, with a checksum of its token ids."""
     pieces = packing.cut_documents(table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json", tokenizers))
-    return packing.pack_pieces(pieces)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -164,6 +164,18 @@ def test_packing_is_whole_and_tight(spark, odd):
     assert packing.pack_pieces(packing.cut_documents(documents.limit(0), queries.tokenizer_path("word_bpe_49k.json"))).count() == 0
 
 
+def test_packed_sequences_hold_all_token_ids(spark, odd):
+    documents, path = spark.read.parquet(f"{odd}/documents.parquet").dropDuplicates(["doc_id"]), queries.tokenizer_path("word_bpe_49k.json")
+    rows = packing.pack_pieces(packing.cut_documents(documents, path, capacity=512), capacity=512).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: r["piece"]):
+        assert len(r["ids"]) == 4 * r["length"]
+        found[r["doc_id"]] = found.get(r["doc_id"], b"") + bytes(r["ids"])
+    texts = {r["doc_id"]: r["text"] for r in documents.collect()}
+    end = packing.END_OF_DOCUMENT.to_bytes(4, "little")
+    assert found == {i: ids + end for i, ids in zip(texts, packing.WordTokenizer(path).encode(list(texts.values())), strict=True)}
+
+
 def test_packing_plans_of_random_lengths():
     rng = np.random.default_rng(8)
     for _ in range(60):
@@ -186,4 +198,6 @@ def test_pipeline(spark, small):
         before, docs = docs, stage(spark, docs, small).checkpoint()
         assert docs.schema.names == documents.schema.names
         assert 0.8 * before.count() < docs.count() <= before.count()
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, small).collect()} == {r["doc_id"] for r in docs.collect()}
+    packed = corpus_pipeline.run(spark, small).collect()
+    assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in docs.collect()}
+    assert all(len(r["ids"]) == 4 * r["length"] for r in packed)
