@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 300
 #: Training documents used for a language; profiles hardly change beyond this.
 SAMPLE_PER_LANGUAGE = 1500
+#: Labelled texts of a language from which its least score can be told.
+ENOUGH_TEXTS = 100
 _BOUNDARY = 1  # stands for everything between words; never a letter
 
 
@@ -53,6 +55,18 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([codes[codes != _BOUNDARY], pairs, triples]), return_counts=True)
 
 
+def _labelled_sample(documents: DataFrame, text: str, lang: str, per_language: int) -> DataFrame | None:
+    """``text`` and ``lang`` of about ``per_language`` labelled texts of each language; ``None`` if there are none."""
+    labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
+        F.col("text").isNotNull() & F.col("lang").isNotNull()
+    )
+    shares = {r["lang"]: per_language / r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not shares:
+        return None
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    return labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def learn_profiles(
     documents: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE,
     size: int = PROFILE_SIZE,
@@ -61,14 +75,9 @@ def learn_profiles(
 
     Rows without text or language teach nothing.  Only the profiles, ``size`` n-grams a language, reach the driver.
     """
-    labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
-        F.col("text").isNotNull() & F.col("lang").isNotNull()
-    )
-    shares = {r["lang"]: per_language / r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not shares:
+    sample = _labelled_sample(documents, text, lang, per_language)
+    if sample is None:
         return Profiles([], np.zeros(0, np.uint64), np.zeros((0, 0), np.int32))
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -123,3 +132,27 @@ def identify_languages(documents: DataFrame, profiles: Profiles, doc_id: str = "
 
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(predict, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+
+
+def least_scores(
+    documents: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE
+) -> dict[str, float]:
+    """For each language, the score below which a text is in none: two thirds of what 99 % of labelled texts reach.
+
+    Languages with few labelled texts take the lowest bound of the others, or 0 if there is none.
+    """
+    sample = _labelled_sample(documents, text, lang, per_language)
+    if sample is None:
+        return {}
+    scores = identify_languages(sample, profiles, doc_id="lang").groupBy("lang_pred")
+    rows = scores.agg(F.percentile_approx("score", 0.01, 10_000).alias("low"), F.count("*").alias("n")).collect()
+    found = {r["lang_pred"]: r["low"] * 2 / 3 for r in rows if r["n"] >= ENOUGH_TEXTS and r["lang_pred"] != UNDETERMINED}
+    return dict.fromkeys(profiles.languages, min(found.values(), default=0.0)) | found
+
+
+def in_some_language(text: str | None, profiles: Profiles, least: dict[str, float]) -> bool:
+    """Whether a text has letters and fits a profile; without profiles, letters are enough."""
+    if not profiles.languages:
+        return len(ngrams(text)[0]) > 0
+    language, score = identify(text, profiles)
+    return language != UNDETERMINED and score >= least[language]

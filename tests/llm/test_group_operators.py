@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from itertools import combinations
@@ -191,6 +192,20 @@ def test_packing_plans_of_random_lengths():
         assert len(np.unique(sequence)) == plan.sequences
 
 
+def test_language_stage_drops_only_what_fits_no_profile(spark, data_root):
+    """Encoded and foreign texts are made up."""
+    folder = f"{data_root}/sf0.01"
+    clean = spark.read.parquet(f"{folder}/documents.parquet").filter("text rlike '[a-z]{3}'").select("doc_id", "text", "lang")
+    rng = random.Random(3)
+    odd = [base64.b64encode(rng.randbytes(600)).decode() for _ in range(5)] + ["Это просто обычный текст на русском языке. " * 5]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(odd)], clean.schema)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, clean.union(added), folder).collect()}
+    assert kept == {r["doc_id"] for r in clean.collect()}
+    unlabelled = clean.limit(50).withColumn("lang", F.lit(None).cast("string")).union(spark.createDataFrame([(-1, "12 %", None)], clean.schema))
+    assert corpus_pipeline.keep_languages(spark, unlabelled, folder).filter("doc_id >= 0").count() == 50
+    assert corpus_pipeline.keep_languages(spark, unlabelled, folder).filter("doc_id < 0").count() == 0
+
+
 def test_pipeline(spark, small):
     documents = spark.read.parquet(f"{small}/documents.parquet")
     docs = documents
