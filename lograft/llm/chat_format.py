@@ -23,6 +23,8 @@ Template = Callable[[list[Message]], str]
 #: Turns that are rendered again as the context of a new one.  A full rendering of each prefix would
 #: take time with the square of a conversation's length.
 CONTEXT_TURNS = 8
+#: Up to this many turns, whole prefixes are rendered too, at doubling lengths, to see whether the context was enough.
+CHECKED_TURNS = 4096
 
 _CONTROL = r"(?:</?s>|\[/?INST\]|\[ROLE |\[/ROLE\])"
 _TURN = re.compile(
@@ -81,12 +83,15 @@ class TurnRenderer:
     context: list[Message] = field(default_factory=list)
     rendered: str = ""
     rewrites: bool = False
+    shortens: bool = True
 
     def add(self, role: str, text: str) -> tuple[str, int, int] | None:
-        if len(self.context) >= 2 * CONTEXT_TURNS:
+        if self.rewrites:
+            return None
+        if self.shortens and len(self.context) >= 2 * CONTEXT_TURNS:
             self._shorten()
         after = self.template([*self.context, {"role": role, "text": text}])
-        if self.rewrites or not after.startswith(self.rendered):
+        if not after.startswith(self.rendered):
             self.rewrites = True
             return None
         added = after[len(self.rendered) :]
@@ -107,6 +112,57 @@ class TurnRenderer:
             self.context, self.rendered = few, less
 
 
+Rendered = tuple[str | None, int | None, int | None, bool]
+
+
+class CheckedRenderer:
+    """Renders one conversation like ``TurnRenderer``, and holds turns back until the whole prefix confirms them.
+
+    If it doesn't, the template looks further back than the context: these turns and all later ones are then rendered
+    after everything before them.
+    """
+
+    def __init__(self, template: Template):
+        self.renderer = TurnRenderer(template)
+        self.messages: list[Message] = []
+        self.parts: list[str] = []
+        self.waiting: list[Rendered] = []
+        self.turns, self.check_at = 0, 4 * CONTEXT_TURNS
+
+    def add(self, role: str, text: str) -> list[Rendered]:
+        """The turns that are now certain, in order."""
+        self.turns += 1
+        done = self.renderer.rewrites
+        found = (*(self.renderer.add(role, text) or (None, None, None)), self.renderer.rewrites)
+        if done or not self.renderer.shortens or self.turns > CHECKED_TURNS:
+            return [found]
+        self.messages.append({"role": role, "text": text})
+        self.parts.append(found[0] or "")
+        self.waiting.append(found)
+        if self.turns <= 2 * CONTEXT_TURNS:  # rendered after everything before it
+            return self._release()
+        if self.turns < self.check_at and not self.renderer.rewrites:
+            return []
+        self.check_at *= 2
+        return self.finish()
+
+    def finish(self) -> list[Rendered]:
+        """The turns held back, after a look at the whole prefix."""
+        template = self.renderer.template
+        if self.waiting and (self.renderer.rewrites or template(self.messages) != "".join(self.parts)):
+            before = self.messages[: len(self.messages) - len(self.waiting)]
+            self.renderer = TurnRenderer(template, before.copy(), template(before), shortens=False)
+            again = self.messages[len(before) :]
+            self.waiting = [(*(self.renderer.add(**m) or (None, None, None)), self.renderer.rewrites) for m in again]
+        return self._release()
+
+    def _release(self) -> list[Rendered]:
+        ready, self.waiting = self.waiting, []
+        if self.turns >= CHECKED_TURNS or not self.renderer.shortens:
+            self.messages, self.parts = [], []
+        return ready
+
+
 def _turns(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[object, str, str, bool]]:
     """Conversation, role and text of each row, and whether the row begins a conversation."""
     before: object = object()
@@ -127,22 +183,30 @@ def format_turns(
     say where the turn's own text lies in ``formatted``; all three are NULL from the turn on at which the template
     rewrites history.  Rows are taken by turn, then role, then text, NULL first; NULL roles and texts are empty, and
     a repeated row is one more turn.  Rows with a NULL id form one conversation.  Conversations stream through a task
-    in order and are never held whole, however long.
+    in order; beyond ``CHECKED_TURNS`` turns they are held whole only for templates that look further back than
+    ``CONTEXT_TURNS``.
     """
     rows = conversations.select(
         F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")
     )
 
     def render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        renderer, position, out = TurnRenderer(template), 0, []
+        renderer, position, current, out = CheckedRenderer(template), 0, None, []
+
+        def keep(turns: list[Rendered]) -> None:
+            nonlocal position
+            out.extend((current, position + i, *turn) for i, turn in enumerate(turns))
+            position += len(turns)
+
         for conv, role, text, new in _turns(frames):
             if new:
-                renderer, position = TurnRenderer(template), 0
-            out.append((conv, position, *(renderer.add(role, text) or (None, None, None)), renderer.rewrites))
-            position += 1
-            if len(out) == 2000:
+                keep(renderer.finish())
+                renderer, position, current = CheckedRenderer(template), 0, conv
+            keep(renderer.add(role, text))
+            if len(out) >= 2000:
                 yield _frame(out)
-                out = []
+                out.clear()
+        keep(renderer.finish())
         yield _frame(out)
 
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
