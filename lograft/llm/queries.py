@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.llm import (
-    bit_codes, byte_bpe, chat_format, language_id, near_duplicates, packing, pivot_search, secret_scan, toxicity, url_reputation,
+    bit_codes, byte_bpe, chat_format, language_id, line_dedup, near_duplicates, packing, pivot_search, secret_scan, toxicity,
+    url_reputation,
 )
 from lograft.llm.text import remainder, table
 
@@ -131,3 +132,10 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     """Every document's place in training sequences of 4096 tokens, with a checksum of its token ids."""
     pieces = packing.cut_documents(table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json", tokenizers))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share, as a digest."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    clean = line_dedup.keep_lines(documents, line_dedup.keep_bitmaps(documents, min_documents=10))
+    return clean.select("doc_id", "clean.n_lines", "clean.n_dropped", F.sha2(F.col("clean.text").cast("binary"), 256).alias("kept_sha256"))
