@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.llm import (
-    bit_codes, byte_bpe, chat_format, language_id, line_dedup, near_duplicates, packing, pivot_search, secret_scan, toxicity,
-    url_reputation,
+    alignment, bit_codes, byte_bpe, chat_format, language_id, line_dedup, near_duplicates, packing, pivot_search, secret_scan,
+    toxicity, url_reputation,
 )
 from lograft.llm.text import remainder, table
+from lograft.session import run_folder
 
 URL_RULES = [
     ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
@@ -139,3 +140,18 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     clean = line_dedup.keep_lines(documents, line_dedup.keep_bitmaps(documents, min_documents=10))
     return clean.select("doc_id", "clean.n_lines", "clean.n_dropped", F.sha2(F.col("clean.text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers share byte ranges in every document, and how common the linked ids are overall."""
+    pieces = tokenizer_path("piece_bpe_32k.model", tokenizers)
+    found = alignment.align_documents(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizers), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    path = f"{run_folder(spark, 'alignment')}/documents"
+    found.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    aligned = spark.read.parquet(path)
+    scores = alignment.score_links(aligned, alignment.count_pairs(aligned, alignment.piece_count(pieces)))
+    total = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    return aligned.join(scores, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", total("n_best"), total("count_sum"), "groups_sha256"
+    )
