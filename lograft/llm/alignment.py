@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from lograft.llm.text import slices
 
 #: Entries that a product expands at once.
 EXPANDED = 1 << 22
-#: Chunks, and characters in them, that a task remembers.
-REMEMBERED, REMEMBERED_CHARS = 250_000, 20_000_000
+#: Chunks that a task remembers.
+REMEMBERED = 250_000
 #: Id pairs whose counts are held in one place, and links looked up there by one task.
 PART_PAIRS, PART_LINKS = 1_000_000, 16_000_000
 
@@ -45,16 +46,24 @@ class SparseRows:
     @classmethod
     def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> SparseRows:
         """From entries in any order; those with the same place are added up."""
-        if (rows[1:] < rows[:-1]).any() or ((rows[1:] == rows[:-1]) & (columns[1:] <= columns[:-1])).any():
-            order = np.lexsort((columns, rows))
-            rows, columns, values = rows[order], columns[order], values[order]
-            first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1])]))
-            rows, columns, values = rows[first], columns[first], np.add.reduceat(values, first)
+        place = rows * (int(columns.max(initial=0)) + 1) + columns
+        if (place[1:] <= place[:-1]).any():
+            order = np.argsort(place)
+            place = place[order]
+            first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            rows, columns, values = rows[order[first]], columns[order[first]], np.add.reduceat(values[order], first)
         return cls(np.searchsorted(rows, np.arange(n_rows + 1)), columns, values)
 
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
 
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """Only these rows, in their order."""
+        lengths = np.diff(self.starts)[rows]
+        ends = np.cumsum(lengths)
+        at = np.arange(lengths.sum()) + np.repeat(self.starts[rows] - ends + lengths, lengths)
+        return SparseRows(np.concatenate([[0], ends]), self.columns[at], self.values[at])
+
     def times(self, right: SparseRows) -> SparseRows:
         """The matrix product, row by row: each row adds up the rows of ``right`` that its columns name."""
         lengths = np.diff(right.starts)[self.columns]
@@ -109,29 +118,39 @@ class Aligner:
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in x]) for x in (self.a_bytes, self.b_bytes))
         self.width = max(n_a, self.n_b)
         self.written = [f"{i}{end}" for end in ",|;" for i in range(self.width)]
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.chars = 0
         self.groups: list[str | None] = []
-        self.sizes = np.zeros((0, 4), np.int64)
+        self.uses, self.sizes = np.zeros(0, np.int64), np.zeros((0, 4), np.int64)
         self.links = SparseRows(np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
+    def _forget(self) -> None:
+        """Keep only short chunks that were used often, a quarter of what may be remembered at most."""
+        names, least = list(self.known), 2
+        useful = self.uses * (np.fromiter(map(len, names), np.int64, len(names)) <= 40)
+        while (useful >= least).sum() > REMEMBERED // 4:
+            least *= 2
+        kept = np.flatnonzero(useful >= least)
+        self.known = {names[i]: n for n, i in enumerate(kept.tolist())}
+        self.groups = [self.groups[i] for i in kept.tolist()]
+        self.uses, self.sizes, self.links = self.uses[kept], self.sizes[kept], self.links.take(kept)
+
+    def _usable(self, chunks: list[str], every_a: list[list[int]], every_b: list[list[int]]) -> list[int]:
+        """Positions of the chunks that both tokenizers restore exactly."""
+        tokens_a, tokens_b = ([b"".join([known[t] for t in own]) for own in every] for known, every in ((self.a_bytes, every_a), (self.b_bytes, every_b)))
+        if tokens_a == tokens_b and b"".join(tokens_a) == (" " + " ".join(chunks)).encode("utf-8", "replace"):
+            return list(range(len(chunks)))
+        return [i for i, (c, a, b) in enumerate(zip(chunks, tokens_a, tokens_b, strict=True)) if a == b == b" " + c.encode("utf-8", "replace")]
+
     def _learn(self, chunks: list[str]) -> None:
         """Align chunks that follow a space and remember their groups, sizes and links."""
         every_a = [e.ids for e in self.a.encode_batch_fast([" " + c for c in chunks], add_special_tokens=False)]
         every_b = self.b.encode(chunks, num_threads=1)
-        usable = []
-        for i, (chunk, a, b) in enumerate(zip(chunks, every_a, every_b, strict=True)):
-            joined = b"".join([self.a_bytes[t] for t in a])
-            if joined == b"".join([self.b_bytes[t] for t in b]) == b" " + chunk.encode("utf-8", "replace"):
-                usable.append(i)
+        usable = self._usable(chunks, every_a, every_b)
         groups: list[str | None] = [None] * len(chunks)
         sizes, rows = np.zeros((len(chunks), 4), np.int64), np.array(usable, np.int64)
         links = SparseRows(np.zeros(len(chunks) + 1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
         if usable:
-            a, b = (np.concatenate([x[i] for i in usable]).astype(np.int64) for x in (every_a, every_b))
+            a, b = (np.fromiter(chain.from_iterable([x[i] for i in usable]), np.int64) for x in (every_a, every_b))
             of_a, of_b = (np.repeat(rows, [len(x[i]) for i in usable]) for x in (every_a, every_b))
             group_a, group_b = self._groups(self.a_lengths[a], self.b_lengths[b])
             n_groups = int(group_a[-1]) + 1
@@ -152,9 +171,8 @@ class Aligner:
                 groups[i] = text
         start = len(self.known)
         self.known.update((c, start + i) for i, c in enumerate(chunks))
-        self.chars += sum(map(len, chunks))
         self.groups += groups
-        self.sizes = np.concatenate([self.sizes, sizes])
+        self.uses, self.sizes = np.append(self.uses, np.zeros(len(chunks), np.int64)), np.concatenate([self.sizes, sizes])
         self.links = SparseRows(
             np.concatenate([self.links.starts, links.starts[1:] + self.links.starts[-1]]),
             np.concatenate([self.links.columns, links.columns]), np.concatenate([self.links.values, links.values]),
@@ -187,23 +205,21 @@ class Aligner:
         parts = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
         every = set().union(*parts)
         missing = every.difference(self.known)
-        if len(self.known) + len(missing) > REMEMBERED or self.chars > REMEMBERED_CHARS:
+        if len(self.known) + len(missing) > REMEMBERED:
             self._forget()
-            missing = every
+            missing = every.difference(self.known)
         if missing:
             self._learn(list(missing))
-        groups = []
-        for i, p in enumerate(parts):
-            own = [self.groups[self.known[c]] for c in p]
+        numbers = [[self.known[c] for c in p] for p in parts]
+        groups = [[self.groups[i] for i in own] for own in numbers]
+        for i, own in enumerate(groups):
             if None in own:
-                parts[i], own = [], []
-            groups.append("".join(own)[:-1])
-        chunks = np.array([self.known[c] for p in parts for c in p], np.int64)
-        rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-        documents = SparseRows.of(rows, chunks, np.ones(len(chunks), np.int64), len(parts))
-        sizes = np.zeros((len(parts), 4), np.int64)
-        np.add.at(sizes, documents.rows(), self.sizes[documents.columns] * documents.values[:, None])
-        return sizes, groups, documents.times(self.links)
+                numbers[i], groups[i] = [], []
+        chunks = np.fromiter(chain.from_iterable(numbers), np.int64)
+        documents = SparseRows.of(np.repeat(np.arange(len(parts)), [len(n) for n in numbers]), chunks, np.ones(len(chunks), np.int64), len(parts))
+        self.uses += np.bincount(chunks, minlength=len(self.uses))
+        totals = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.sizes[documents.columns] * documents.values[:, None], axis=0)])
+        return np.diff(totals[documents.starts], axis=0), ["".join(own)[:-1] for own in groups], documents.times(self.links)
 
 
 def align_documents(documents: DataFrame, byte_level: str, pieces: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
