@@ -22,7 +22,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lograft.llm.text import slices
+from lograft.llm.text import leaves_no_memory, slices
 
 #: Entries that a product expands at once.
 EXPANDED = 1 << 22
@@ -236,6 +236,7 @@ def align_documents(documents: DataFrame, byte_level: str, pieces: str, doc_id:
         rows.sparkSession.sparkContext.addFile(path)
     names = os.path.basename(byte_level), os.path.basename(pieces)
 
+    @leaves_no_memory
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, row = Aligner(*map(SparkFiles.get, names)), TaskContext.get().partitionId() << 36
         for batch in slices(batches, 200):

@@ -12,7 +12,6 @@ import os
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +19,12 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lograft.llm.text import slices
+from lograft.llm.text import leaves_no_memory, slices
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-#: Encoded words that a worker remembers.
-REMEMBERED = 900_000
+#: Encoded words that a task remembers, and characters in them.
+REMEMBERED, REMEMBERED_CHARS = 600_000, 20_000_000
 
 
 class WordTokenizer:
@@ -38,6 +37,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.chars = 0
 
     @staticmethod
     def _split(word: str) -> tuple[str, str]:
@@ -51,9 +51,10 @@ class WordTokenizer:
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
         every = set().union(*parts)
         missing = every.difference(self.known)
-        if len(self.known) + len(missing) > REMEMBERED:
+        if len(self.known) + len(missing) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.known.clear()
-            missing = every
+            self.chars, missing = 0, every
+        self.chars += sum(map(len, missing))
         # Case doesn't matter, and marks after a letter have tokens of their own, so only the rest is encoded.
         split = {word: self._split(word) for word in missing}
         words = list({part for parts in split.values() for part in parts}.difference(self.known))
@@ -63,12 +64,6 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
-@cache
-def _shipped(name: str) -> WordTokenizer:
-    """One tokenizer for each worker process."""
-    return WordTokenizer(SparkFiles.get(name))
-
-
 def cut_documents(
     documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -83,8 +78,9 @@ def cut_documents(
     name = os.path.basename(tokenizer_file)
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
+    @leaves_no_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, seen = _shipped(name), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        tokenizer, part, seen = WordTokenizer(SparkFiles.get(name)), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches):
             found, pieces = [], []
             for row, ids in enumerate(tokenizer.encode(batch["text"].to_pylist())):

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,23 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_SLICE) -> Ite
             yield batch.slice(start, rows)
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def leaves_no_memory(task: Task) -> Task:
+    """Give memory back to the system when the task ends: Spark keeps its Python workers, and theirs, for later tasks."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        with suppress(AttributeError, OSError):  # only some C libraries have it
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run
+
+
 def remainder(column: str, divisor: int) -> F.Column:
     """CRC-32 of the id's decimal text modulo ``divisor``: a stable way to hold rows out."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
@@ -57,6 +78,7 @@ def hashed_words(texts: pa.Array, hash_word: Callable[[str], int]) -> tuple[np.n
 def filter_rows(documents: DataFrame, keep: Callable[[pa.Array], np.ndarray], text: str = "text") -> DataFrame:
     """The rows, with all their columns, whose texts ``keep`` marks as true."""
 
+    @leaves_no_memory
     def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield batch.filter(pa.array(keep(batch[text])))
