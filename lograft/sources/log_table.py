@@ -1,51 +1,39 @@
 """The lasting log table: one row per document, kept up to date by merging records into it.
 
-A table is a folder with two parts.  ``records`` holds the rows by merge and day; ``days`` names, for every day, the
-merge that wrote it last.  A merge writes new copies of the days it touches and publishes them at the end.  Readers
-therefore see all of a merge or nothing of it, other days keep their files, and a merge that was cut off can be run
-again.  Files of replaced days stay until the table's owner removes them.  Run one merge at a time on a table.
+The table is a folder of Parquet files, partitioned by day (``log_day``, ``none`` for rows without a date).  A merge
+stages the whole new content of the days it touches, then lets Spark replace just those partitions, so other days keep
+their files and a merge that was cut off can be run again.  Each replaced day holds one row without a ``doc_id``, which
+readers skip; it lets a day become empty.  Run one merge at a time on a table.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.session import run_folder
 
 COLUMNS = ["doc_id", "arrival_ts", "log_date", "container_id", "application_id", "fields"]
-RECORDS = (
+SCHEMA = (
     "doc_id string, arrival_ts timestamp, log_date date, container_id string, application_id string, "
-    "fields map<string,string>, merged_in bigint, merge string, log_day string"
+    "fields map<string,string>, log_day string"
 )
-DAYS = "log_day string, merged_in bigint, has_rows boolean, merge string"
 
 
-def _day() -> Column:
-    """Partition of a row: its date as text, ``none`` without one."""
-    return F.coalesce(F.col("log_date").cast("string"), F.lit("none"))
+def with_day(records: DataFrame) -> DataFrame:
+    """Add each row's partition: its date as text, ``none`` without one."""
+    return records.withColumn("log_day", F.coalesce(F.col("log_date").cast("string"), F.lit("none")))
 
 
-def _current_days(spark: SparkSession, table: str) -> list[Row]:
-    """The last merge of every day; one row per day, so small enough to fetch."""
+def _rows(spark: SparkSession, table: str) -> DataFrame:
     # Starts an empty table; one that exists is left alone.
-    spark.createDataFrame([], DAYS).drop("merge").write.mode("ignore").parquet(f"{table}/days/merge=none")
-    days = spark.read.schema(DAYS).parquet(f"{table}/days")
-    return days.groupBy("log_day").agg(F.max_by(F.struct("merge", "merged_in", "has_rows"), "merged_in").alias("last")).select("log_day", "last.*").collect()
-
-
-def _read_days(spark: SparkSession, table: str, days: list[Row]) -> DataFrame:
-    paths = [f"{table}/records/merge={d.merge}/log_day={d.log_day}" for d in days if d.has_rows]
-    if not paths:
-        return spark.createDataFrame([], RECORDS)
-    return spark.read.schema(RECORDS).option("basePath", f"{table}/records").parquet(*paths)
+    spark.createDataFrame([], SCHEMA).write.mode("ignore").partitionBy("log_day").parquet(table)
+    return spark.read.schema(SCHEMA).parquet(table).where(F.col("doc_id").isNotNull())
 
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's rows; ``merged_in`` is the number of the merge that brought each row."""
-    return _read_days(spark, table, _current_days(spark, table)).select(*COLUMNS, "merged_in")
+    """The table's rows."""
+    return _rows(spark, table).select(*COLUMNS)
 
 
 def latest_per_document(records: DataFrame, *order: str) -> DataFrame:
@@ -54,28 +42,34 @@ def latest_per_document(records: DataFrame, *order: str) -> DataFrame:
     return best.select("doc_id", "r.*")
 
 
-def merge_records(spark: SparkSession, table: str, records: DataFrame) -> int:
+def replace_days(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` (with ``log_day``) in place of the days they belong to.
+
+    Gathers each day in few files; adaptive execution splits days that are too large for one task.
+    """
+    by_day = rows.select(*COLUMNS, "log_day").hint("rebalance", "log_day")
+    by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_day").parquet(table)
+
+
+def merge_records(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
     """Put ``records`` (one row per ``doc_id``) into the table, replacing rows with the same ids.
 
-    Rewrites the days of the new records and those that a replaced record leaves; returns the merge's number.
+    Rewrites the days of the new records and those that a replaced record leaves.  Returns the table's rows with
+    ``merged``, true for those of ``records``.
     """
-    days = _current_days(spark, table)
-    number = 1 + max((d.merged_in for d in days), default=0)
-    staged = f"{run_folder(spark, 'log_table_merge')}/records"
-    records.select(*COLUMNS).write.parquet(staged)
-    new = spark.read.parquet(staged)
-    replaced = _read_days(spark, table, days).select("doc_id", "log_day").join(new.select("doc_id"), "doc_id", "left_semi")
-    touched = {r.log_day for r in replaced.select("log_day").union(new.select(_day())).distinct().collect()}
-
-    kept = _read_days(spark, table, [d for d in days if d.log_day in touched]).select(*COLUMNS, "merged_in")
-    rows = kept.join(new.select("doc_id"), "doc_id", "left_anti").unionByName(new.withColumn("merged_in", F.lit(number).cast("bigint")))
-    merge = f"{number}-{uuid.uuid4().hex[:12]}"
-    target = f"{table}/records/merge={merge}"
-    # Gathers each day in few files; adaptive execution splits days that are too large for one task.
-    rows.withColumn("log_day", _day()).hint("rebalance", "log_day").write.partitionBy("log_day").parquet(target)
-
-    schema = RECORDS.replace("merge string, ", "")
-    written = {r.log_day for r in spark.read.schema(schema).parquet(target).select("log_day").distinct().collect()}
-    published = [(day, number, day in written) for day in sorted(touched)]
-    spark.createDataFrame(published, DAYS.replace(", merge string", "")).coalesce(1).write.parquet(f"{table}/days/merge={merge}")
-    return number
+    folder = run_folder(spark, "log_table_merge")
+    with_day(records.select(*COLUMNS)).write.parquet(f"{folder}/new")
+    new, stored = spark.read.schema(SCHEMA).parquet(f"{folder}/new"), _rows(spark, table)
+    left = stored.select("doc_id", "log_day").join(new.select("doc_id"), "doc_id", "left_semi")
+    # One row per day, so small enough to fetch.
+    days = [r.log_day for r in new.select("log_day").union(left.select("log_day")).distinct().collect()]
+
+    touched = F.col("log_day").isin(days)
+    kept = stored.where(touched).join(new.select("doc_id"), "doc_id", "left_anti").withColumn("merged", F.lit(False))
+    kept.unionByName(new.withColumn("merged", F.lit(True))).write.parquet(f"{folder}/days")
+    staged = spark.read.schema(f"{SCHEMA}, merged boolean").parquet(f"{folder}/days")
+    marks = spark.createDataFrame([(None,) * len(COLUMNS) + (day,) for day in days], SCHEMA)
+    if days:
+        replace_days(staged.drop("merged").unionByName(marks), table)
+    others = _rows(spark, table).where(~touched).withColumn("merged", F.lit(False))
+    return staged.unionByName(others).select(*COLUMNS, "merged")

@@ -22,7 +22,7 @@ def content(spark, table):
 
 
 def files(table):
-    return {f for f in glob.glob(f"{table}/records/**/*.parquet", recursive=True)}
+    return set(glob.glob(f"{table}/**/*.parquet", recursive=True))
 
 
 def test_merge_moves_replaces_and_repeats(spark, tmp_path):
@@ -36,8 +36,8 @@ def test_merge_moves_replaces_and_repeats(spark, tmp_path):
     for _ in range(2):
         lt.merge_records(spark, table, change)
         assert content(spark, table) == want
-    assert before <= files(table)
-    assert not [f for f in files(table) - before if "log_day=2026-03-03" in f or "log_day=none" in f]
+    untouched = lambda paths: {f for f in paths if "log_day=2026-03-03" in f or "log_day=none" in f}
+    assert untouched(before) == untouched(files(table)) != set()
 
 
 def test_empty_merge_changes_nothing(spark, tmp_path):
