@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lograft.functions.text import iso_instant
+from lograft.operators.batching import ORDER
 
 # Candidate types, narrowest first; `string` is the fallback.
 TYPE_ORDER = ("bigint", "double", "boolean", "timestamp")
@@ -74,3 +75,32 @@ def typed_view(logs: DataFrame, catalog: list[tuple[str, str]], keep: list[str]
         value = F.col("fields")[field]
         cols.append(convert(F.when(value != "null", value), type_name).alias(names[field]))
     return logs.select(*cols)
+
+
+#: Bytes of field names and types that may be sent to every task.
+BROADCAST_BYTES = 32 << 20
+
+
+def value_type(value: Column) -> Column:
+    """Type that a schemaless index gives a text: ``boolean`` (any case), ``bigint``, ``double``, ``timestamp`` or ``string``."""
+    return (
+        F.when(value.rlike(r"^(?i:true|false)\z"), F.lit("boolean"))
+        .when(value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull(), F.lit("bigint"))
+        .when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.lit("double"))
+        .when(iso_instant(value).isNotNull(), F.lit("timestamp"))
+        .otherwise(F.lit("string"))
+    )
+
+
+def type_conflicts(logs: DataFrame) -> DataFrame:
+    """Values that don't fit the type of their field's earliest value: ``topic``, position, ``field_name``, ``field_type``, ``value``.
+
+    ``string`` fields take every value and ``double`` fields whole numbers too.  Copies of a message may be left in ``logs``.
+    """
+    position = ["topic", "kafka_partition", "kafka_offset"]
+    values = logs.select("arrival_ts", *position, F.explode("fields").alias("field_name", "value")).withColumn("own", value_type(F.col("value")))
+    first = values.groupBy("field_name").agg(F.min_by("own", F.struct(*ORDER)).alias("field_type")).where("field_type != 'string'").checkpoint()
+    size = first.agg(F.sum(F.octet_length("field_name") + 16)).first()[0] or 0
+    known = F.broadcast(first) if size <= BROADCAST_BYTES else first
+    fits = (F.col("own") == F.col("field_type")) | ((F.col("field_type") == "double") & (F.col("own") == "bigint"))
+    return values.join(known, "field_name").where(~fits).select(*position, "field_name", "field_type", "value").distinct()

@@ -347,6 +347,25 @@ def exception_root_cause(spark: SparkSession, tables_dir: str, topic: str = T) -
     )
 
 
+def exception_classes() -> Column:
+    """Classes of the payload's exception and its causes from the outermost on, NULL without an exception.
+
+    A class that is absent or no string is NULL.
+    """
+    exc = _exception()
+    braces = F.length("value") - F.length(F.replace(F.col("value"), F.lit("{"), F.lit("")))
+    is_object = lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+    def follow(state: Column, _: Column) -> Column:
+        node, classes = state["node"], state["classes"]
+        named = F.array_append(classes, _string_at(node, "$.exception_class"))
+        deeper = F.struct(F.try_variant_get(node, "$.cause", "variant").alias("node"), named.alias("classes"))
+        return F.when(is_object(node), deeper).otherwise(state)
+
+    start = F.struct(exc.alias("node"), F.array().cast("array<string>").alias("classes"))
+    return F.when(exc.isNotNull(), F.aggregate(F.sequence(F.lit(1), F.greatest(braces, F.lit(1))), start, follow)["classes"])
+
+
 def log_volume_daily(spark: SparkSession, tables_dir: str, topic: str = T) -> DataFrame:
     """Records, payload bytes and errors per application, container and UTC day, for index capacity planning."""
     r = accepted_records(

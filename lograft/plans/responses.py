@@ -9,7 +9,7 @@ from lograft.functions import text as tx
 from lograft.operators import batching as bt
 from lograft.operators import indexing as ix
 from lograft.operators import normalize as nz
-from lograft.plans.records import KEY
+from lograft.plans.records import KEY, accepted_records
 from lograft.session import run_folder
 from lograft.sources import tables as tb
 from lograft.sources import topic as src
@@ -212,3 +212,60 @@ def failed_batch_records(
     finally:
         replay.unpersist()
     return spark.read.parquet(f"{folder}/records")
+
+
+BATCH = ["container_id", "window_start"]
+
+
+def _outcomes(responses: DataFrame, keys: list[str]) -> DataFrame:
+    """Per batch: its requests, whether it failed without a later success, and the documents last acknowledged."""
+    failed = F.col("error").isNotNull()
+    last_failure, last_success = (F.max(F.when(x, F.col("sent_ts"))) for x in (failed, ~failed))
+    return responses.groupBy(*keys).agg(
+        F.count("*").alias("n_requests"),
+        F.coalesce(last_failure.isNotNull() & (last_success.isNull() | (last_success <= last_failure)), F.lit(False)).alias("failed"),
+        F.max(F.when(~failed, F.struct("sent_ts", "request_id", "n_docs")))["n_docs"].alias("docs_acknowledged"),
+    )
+
+
+def index_reconciliation(
+    spark: SparkSession, tables_dir: str, topic: str = src.DEFAULT_TOPIC, collection: str = "app-logs", w: int = 10, transport=None
+) -> DataFrame:
+    """Compare the batches due with the index's answers, and queue the records of batches that were never sent.
+
+    Without a transport the queue is written as request files under the run folder.
+    """
+    folder = run_folder(spark, "index_reconciliation")
+    due = bt.tumbling_window(accepted_records(spark, tables_dir, topic), w).groupBy(*BATCH).agg(F.count("*").alias("n_records"))
+    answered = _outcomes(tb.update_responses(spark, tables_dir).where(F.col("collection") == collection), BATCH)
+    count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    outcome = F.when(F.col("n_requests").isNull(), "never_sent").when(F.col("failed"), "failed").otherwise("delivered")
+    due.join(answered, BATCH, "full").select(
+        *BATCH, count("n_records"), count("n_requests"), "docs_acknowledged", outcome.alias("outcome")
+    ).write.parquet(f"{folder}/batches")
+    batches = spark.read.parquet(f"{folder}/batches")
+
+    lost = batches.where("outcome = 'never_sent'").select(*BATCH)
+    logs = bt.tumbling_window(nz.log_records(src.raw_messages(src.read_dump(spark, tables_dir), topic)), w)
+    queued = logs.join(lost, BATCH, "left_semi").drop("window_start", "window_end")
+    sender = transport or ix.FolderTransport(f"{folder}/queue", collection)
+    ix.send_batches(queued, sender, seconds=w).write.parquet(f"{folder}/queued")
+    return batches
+
+
+def index_retry_plan(spark: SparkSession, tables_dir: str, topic: str = src.DEFAULT_TOPIC, w: int = 10) -> DataFrame:
+    """The bulk requests to send again for failed batches, with their documents rebuilt from the topic.
+
+    The stored plan is returned; failed batches of which the topic holds no record are listed beside it, in ``missing``.
+    """
+    folder = run_folder(spark, "index_retry_plan")
+    failed = _outcomes(tb.update_responses(spark, tables_dir), ["collection", *BATCH]).where("failed").select("collection", *BATCH)
+    logs = nz.log_records(src.raw_messages(src.read_dump(spark, tables_dir), topic))
+    # Only the records of failed batches are gathered.
+    wanted = bt.tumbling_window(logs, w).join(failed.select(*BATCH).distinct(), BATCH, "left_semi").drop("window_start", "window_end")
+    bt.window_batches(wanted, w).join(failed, BATCH).select(
+        "collection", *BATCH, "window_end", "n_docs", "docs"
+    ).write.parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+    failed.join(plan, ["collection", *BATCH], "left_anti").write.parquet(f"{folder}/missing")
+    return plan

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,22 @@ def kafka_batch(
     return kafka_records(reader.options(**(options or {})).load())
 
 
+def kafka_interval(
+    spark: SparkSession, topic: str, bootstrap_servers: str, start: datetime, end: datetime, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Bounded read of what one Kafka topic received between two times; options as for ``kafka_stream``.
+
+    Each partition is read from its first offset at ``start`` or later up to its first one at ``end`` or later.
+    """
+    millis = lambda t: str(int(t.timestamp() * 1000))
+    interval = {
+        "startingTimestamp": millis(start), "endingTimestamp": millis(end),
+        "startingOffsetsByTimestampStrategy": "latest",  # a partition without newer messages has nothing to read
+    }
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
+    return kafka_records(reader.options(**interval, **(options or {})).load())
+
+
 def starting_offsets(resume: DataFrame, topic: str) -> str:
     """Kafka ``startingOffsets`` JSON from per-partition resume offsets.
 
