@@ -16,6 +16,8 @@ from lograft.llm.vector_blocks import BLOCK_ROWS, Block, best_of, search_blocks
 
 PIVOTS = 32
 SCALE = 256
+#: Range of scores; products beyond it count as its ends.
+LEAST, GREATEST = -(2**63) + 1, 2**63 - 1
 
 
 def _pivots(dims: int) -> np.ndarray:
@@ -50,7 +52,8 @@ def eliminate(queries: Block, block: Block, k: int) -> tuple[np.ndarray, np.ndar
         def products(at: np.ndarray, query: np.ndarray = query) -> np.ndarray:
             if exact:
                 return (block.vectors[at] @ query).astype(np.int64)
-            return np.array([sum(int(a) * int(b) for a, b in zip(v, query, strict=True)) for v in block.vectors[at]], np.int64)
+            whole = (sum(int(a) * int(b) for a, b in zip(v, query, strict=True)) for v in block.vectors[at])
+            return np.array([min(max(x, LEAST), GREATEST) for x in whole], np.int64)
 
         # First the highest bounds, which set a score to beat; then the others that can reach it, in order.
         first = np.argpartition(-bound, min(32 * k, len(bound) - 1))[: 32 * k]
@@ -80,7 +83,8 @@ def largest_products(
 ) -> DataFrame:
     """Each query's ``k`` vectors with the largest inner product, exactly: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Components are first turned into whole numbers, ``floor(256 * x)``.  See ``search_blocks`` for ties and for
+    Components are first turned into whole numbers, ``floor(256 * x)``.  Products out of the range of 64 bits count as
+    its ends.  See ``search_blocks`` for ties and for
     vectors that take no part.
     """
 

@@ -86,10 +86,11 @@ def labelled_sample(
     documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"
 ) -> DataFrame:
     """``text`` and ``label`` of about ``rows`` labelled documents (all, if there are fewer)."""
-    known = labels.select(F.col(doc_id).alias("_id"), F.col(label).alias("label")).filter("_id is not null and label in (0, 1)")
+    known = labels.select(F.col(doc_id).alias("_id"), F.col(label).alias("label")).filter("_id is not null and label in (0, 1)").distinct()
     sample = bounded_sample(known, "_id", rows, "toxicity")  # the bound allows to send it to every task
     texts = documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(sample), "_id").select("text", "label")
+    # An id counts once, however many rows repeat it.
+    return texts.join(F.broadcast(sample), "_id").groupBy("_id", "label").agg(F.min("text").alias("text")).select("text", "label")
 
 
 def learn_toxicity(labelled: DataFrame) -> ToxicityModel:

@@ -75,11 +75,12 @@ def search_blocks(
 
     Equal scores go to the smaller ``vec_id``.  A query with fewer candidates gets all of them.  Vectors take no part
     if they are NULL or empty, hold NULL or a number that isn't finite, or have no id; vectors of different length are
-    not compared.  Rows that repeat an id are one vector's versions: a query never finds its own id.
+    not compared.  Of rows that repeat an id only one counts, that of the smallest vector, and a query never finds its own id.
     """
 
     def prepared(df: DataFrame) -> DataFrame:
-        return df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+        rows = df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+        return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
     wanted = prepared(queries)
     parts = max(1, -(-wanted.count() // block_rows))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lograft.llm import bit_codes, near_duplicates, packing, pivot_search, queries, url_reputation
+from lograft.llm import bit_codes, near_duplicates, packing, pivot_search, queries, toxicity, url_reputation
 from lograft.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -216,3 +216,22 @@ def test_pipeline(spark, small):
     packed = corpus_pipeline.run(spark, small).collect()
     assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in docs.collect()}
     assert all(len(r["ids"]) == 4 * r["length"] for r in packed)
+
+
+def test_repeated_and_huge_vectors(spark):
+    """A query stored twice gets each neighbour once, and products beyond 64 bits don't end the search."""
+    rows = [(i, [float(i), 1.0]) for i in range(8)] + [(0, [0.0, 1.0]), (3, [3.0, 1.0]), (9, [1e10, -1e10]), (10, [2e10, 1e10])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search in (pivot_search.largest_products, bit_codes.nearest_neighbours):
+        found = search(vectors, vectors.filter("vec_id in (0, 3, 9)"), k=4).collect()
+        by_query = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (0, 3, 9)}
+        assert all(len(ids) == len(set(ids)) == 4 for ids in by_query.values())
+        if search is pivot_search.largest_products:
+            assert by_query[3] == [10, 9, 7, 6] and by_query[9] == [10, 7, 6, 5]
+            assert [r.score for r in found if r.query_id == 9 and r.rank == 1] == [2**63 - 1]
+
+
+def test_a_repeated_id_teaches_once(spark):
+    docs = spark.createDataFrame([(1, "bad words")] * 500 + [(2, "good words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 1)], "doc_id long, toxic int")
+    assert sorted(map(tuple, toxicity.labelled_sample(docs, labels).collect())) == [("bad words", 1), ("good words", 0)]
