@@ -19,12 +19,12 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lograft.llm.text import kept, slices
+from lograft.llm.text import leaves_no_memory, slices
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-#: Encoded words that a worker remembers, and characters in them.
-REMEMBERED, REMEMBERED_CHARS = 900_000, 20_000_000
+#: Encoded words that a task remembers, and characters in them.
+REMEMBERED, REMEMBERED_CHARS = 600_000, 20_000_000
 
 
 class WordTokenizer:
@@ -78,24 +78,24 @@ def cut_documents(
     name = os.path.basename(tokenizer_file)
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
+    @leaves_no_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        with kept(("words", name), lambda: WordTokenizer(SparkFiles.get(name))) as tokenizer:
-            for batch in slices(batches):
-                found, pieces = [], []
-                for row, ids in enumerate(tokenizer.encode(batch["text"].to_pylist())):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                        own = ids[4 * start : 4 * (start + capacity)]
-                        length = len(own) // 4
-                        found.append((row, piece, start, length, int(seen[length])))
-                        pieces.append(own)
-                        seen[length] += 1
-                columns = np.array(found, np.int64).reshape(-1, 5).T
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"].take(pa.array(columns[0])), "piece": columns[1].astype(np.int32), "start": columns[2],
-                    "length": columns[3], "ids": pa.array(pieces, pa.binary()), "part": np.full(len(found), part, np.int32), "place": columns[4],
-                })
+        tokenizer, part, seen = WordTokenizer(SparkFiles.get(name)), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in slices(batches):
+            found, pieces = [], []
+            for row, ids in enumerate(tokenizer.encode(batch["text"].to_pylist())):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+                    own = ids[4 * start : 4 * (start + capacity)]
+                    length = len(own) // 4
+                    found.append((row, piece, start, length, int(seen[length])))
+                    pieces.append(own)
+                    seen[length] += 1
+            columns = np.array(found, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"].take(pa.array(columns[0])), "piece": columns[1].astype(np.int32), "start": columns[2],
+                "length": columns[3], "ids": pa.array(pieces, pa.binary()), "part": np.full(len(found), part, np.int32), "place": columns[4],
+            })
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary, part int, place long")

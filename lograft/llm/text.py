@@ -5,9 +5,8 @@ from __future__ import annotations
 import ctypes
 import gc
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from functools import wraps
-from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -30,39 +29,16 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_SLICE) -> Ite
 
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-#: Seconds without a task after which a worker lets go of what it kept.
-IDLE_SECONDS = 2.0
-_KEPT: dict[object, object] = {}
-_WAITING: list[Timer] = []
 
 
 def free_memory() -> None:
-    """Drop what is kept and give unused memory back to the system: Spark keeps its Python workers for later tasks."""
-    _KEPT.clear()
+    """Give unused memory back to the system: Spark keeps its Python workers, and theirs, for later tasks."""
     gc.collect()
     pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError):  # only some C libraries have it
         ctypes.CDLL(None).malloc_trim(0)
 
 
-@contextmanager
-def kept(key: object, build: Callable[[], object]) -> Iterator[object]:
-    """One object of this kind for each worker process, which passes from task to task until the worker is idle."""
-    while _WAITING:
-        _WAITING.pop().cancel()
-    own = _KEPT.pop(key, None)
-    if own is None:
-        _KEPT.clear()
-        own = build()
-    try:
-        yield own
-    finally:
-        _KEPT[key] = own
-        _WAITING.append(Timer(IDLE_SECONDS, free_memory))
-        _WAITING[-1].daemon = True
-        _WAITING[-1].start()
-
-
 def leaves_no_memory(task: Task) -> Task:
     """Free the worker's memory before and after the task."""
 
