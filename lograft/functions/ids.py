@@ -47,10 +47,10 @@ def application_id_epoch_aware(container_id: Column) -> Column:
 
 
 def attempt_number(container_id: Column) -> Column:
-    """Second-to-last token of the container id as an integer, NULL when not all digits."""
+    """Second-to-last token of the container id as a whole number of any size, in digits; NULL when not all digits."""
     tokens = id_tokens(container_id)
     token = F.get(tokens, F.size(tokens) - 2)
-    return F.when(token.rlike(r"^[0-9]+\z"), token.try_cast("decimal(38,0)"))
+    return F.when(token.rlike(r"^[0-9]+\z"), F.regexp_replace(token, "^0+(?=[0-9])", ""))
 
 
 def message_id(topic: Column, partition: Column, offset: Column) -> Column:

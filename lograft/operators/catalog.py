@@ -55,21 +55,29 @@ def catalog_columns(catalog: DataFrame) -> list[tuple[str, str]]:
     return [(r.field_name, r.guessed_type) for r in catalog.select("field_name", "guessed_type").collect()]
 
 
-def column_names(names: list[str]) -> dict[str, str]:
-    """Column name per field: fields that differ only in case get a numeric suffix."""
-    taken: dict[str, int] = {}
-    out = {}
+def column_names(names: list[str], taken: list[str] | None = None) -> dict[str, str]:
+    """A column name for each field; one that is taken, in any case, gets the next free numeric suffix.
+
+    Names in ``taken`` are never given, and a field whose own name is free keeps it.
+    """
+    used, out = {t.lower() for t in taken or []}, {}
+    keeps = {n.lower(): n for n in sorted(names, reverse=True) if n.lower() not in used}
+    used |= keeps.keys()
     for name in sorted(names):
-        folded = name.lower()
-        n = taken.get(folded, 0)
-        taken[folded] = n + 1
-        out[name] = name if n == 0 else f"{name}_{n + 1}"
+        if keeps.get(name.lower()) == name:
+            out[name] = name
+            continue
+        n = 2
+        while f"{name}_{n}".lower() in used:
+            n += 1
+        out[name] = f"{name}_{n}"
+        used.add(out[name].lower())
     return out
 
 
 def typed_view(logs: DataFrame, catalog: list[tuple[str, str]], keep: list[str] | None = None) -> DataFrame:
     """Project each record into one typed column per catalogued field (NULL when absent or ``null``)."""
-    names = column_names([f for f, _ in catalog])
+    names = column_names([f for f, _ in catalog], keep)
     cols = [F.col(c) for c in (keep or [])]
     for field, type_name in sorted(catalog):
         value = F.col("fields")[field]

@@ -228,12 +228,17 @@ def application_attempts(spark: SparkSession, tables_dir: str, topic: str = T) -
     """Applications whose containers span two or more attempt numbers."""
     r = accepted_records(spark, tables_dir, topic).where(F.col("container_id") != ids.UNKNOWN)
     per_container = r.groupBy("application_id", "container_id").agg(F.count(F.lit(1)).alias("n"))
-    with_attempt = per_container.withColumn("attempt", ids.attempt_number(F.col("container_id")))
+    return attempts_per_application(per_container)
+
+
+def attempts_per_application(containers: DataFrame) -> DataFrame:
+    """The same from one row per container; ``max_attempt`` is NULL beyond the range of an int."""
+    with_attempt = containers.withColumn("attempt", ids.attempt_number(F.col("container_id")))
     return (
         with_attempt.groupBy("application_id")
         .agg(
             F.count_distinct("attempt").alias("n_attempts"),
-            F.max("attempt").try_cast("int").alias("max_attempt"),
+            F.max(F.struct(F.length("attempt"), "attempt"))["attempt"].try_cast("int").alias("max_attempt"),
             F.count(F.lit(1)).alias("n_containers"),
         )
         .where(F.col("n_attempts") >= 2)
