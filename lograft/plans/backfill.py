@@ -46,11 +46,12 @@ def load_interval(spark: SparkSession, raw: DataFrame, folder: str, table: str)
     """
     path = f"{folder}/normalized"
     rejected = F.col("reason").isNotNull()
-    nz.normalize(src.one_per_message(raw)).select(
+    normalized = nz.normalize(src.one_per_message(raw)).select(
         *nz.LOG_COLUMNS, "reason", F.when(rejected, F.col("value")).alias("value"),
         F.when(rejected, "rejected").otherwise("accepted").alias("status"),
-    ).write.partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    )
+    normalized.write.partitionBy("status").parquet(path)
+    stored = spark.read.schema(normalized.schema).parquet(path)
     dead = stored.where("status = 'rejected'").select("topic", "kafka_partition", "kafka_offset", "arrival_ts", "value", "reason")
     nz.write_dead_letters(dead, f"{folder}/rejects")
     accepted = stored.where("status = 'accepted'").select(*nz.LOG_COLUMNS)
