@@ -34,9 +34,6 @@ JSON_TYPES = ("string", "number", "boolean", "null", "object", "array")
 # possessively, so that a text with many thousand escapes cannot overflow the stack.
 TOKEN = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\],:]|[^"{}\[\],:\s]++)'
 
-# Levels in which a key repeated within one nested object is reduced to its last value.
-REPEATED_KEY_LEVELS = 6
-
 _MEMBER = "struct<key:string,text:string,kind:string>"
 
 
@@ -104,29 +101,17 @@ def members(parsed: Column, kinds: Column) -> Column:
     ).otherwise(pairs)
 
 
-def _dedup_linked(items: Column) -> Column:
-    """Java ``LinkedHashMap`` semantics for a repeated key: first position, last value."""
-    empty = F.array().cast(f"array<{_MEMBER}>")
-
-    def step(acc, x):
-        seen = F.exists(acc, lambda a: a["key"] == x["key"])
-        replaced = F.transform(acc, lambda a: F.when(a["key"] == x["key"], x).otherwise(a))
-        return F.when(seen, replaced).otherwise(F.array_append(acc, x))
-
-    return F.aggregate(items, empty, step)
-
-
-def java_text(text: Column, kind: Column, depth: int = REPEATED_KEY_LEVELS) -> Column:
+def java_text(text: Column, kind: Column) -> Column:
     """Render one value the way Java's ``String.valueOf`` renders Jackson's map values.
 
     Strings are unquoted, numbers and booleans keep their text, JSON null is
     ``null``, objects become ``{k=v, k2=v2}`` in input order and arrays
-    ``[v1, v2]``; nested values follow the same rules.
+    ``[v1, v2]``; nested values follow the same rules at any depth.
     """
     nested = kind.isin("object", "array")
     plain = F.when((kind == "number") & text.startswith('"'), F.btrim(text, F.lit('"'))).otherwise(text)  # "Infinity"
     return F.when(text.isNull(), F.lit("null")).when(
-        nested, F.when(_repeats_keys(text), _render_nested(text, depth)).otherwise(_render_tokens(text))
+        nested, F.when(_repeats_keys(text), _render_last_values(text)).otherwise(_render_tokens(text))
     ).otherwise(plain)
 
 
@@ -135,18 +120,17 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), F.lit(1))
 
 
-def _render_tokens(text: Column) -> Column:
-    """Java rendering of a nested value of any depth, token by token."""
+def _spelled(token: Column) -> Column:
+    """A token as Java writes it: strings without quotes and escapes."""
+    string = F.when(
+        F.contains(token, F.lit("\\")), F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 0)
+    ).otherwise(F.substring(token, F.lit(2), F.length(token) - 2))
+    return F.when(token.startswith('"'), string).when(token == ":", F.lit("=")).when(token == ",", F.lit(", ")).otherwise(token)
 
-    def spell(token: Column) -> Column:
-        string = F.when(
-            F.contains(token, F.lit("\\")), F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 0)
-        ).otherwise(F.substring(token, F.lit(2), F.length(token) - 2))
-        return (
-            F.when(token.startswith('"'), string).when(token == ":", F.lit("=")).when(token == ",", F.lit(", ")).otherwise(token)
-        )
 
-    return F.array_join(F.transform(tokens(text), spell), "")
+def _render_tokens(text: Column) -> Column:
+    """Java rendering of a nested value of any depth, token by token."""
+    return F.array_join(F.transform(tokens(text), _spelled), "")
 
 
 def _repeats_keys(text: Column) -> Column:
@@ -189,36 +173,43 @@ def with_written_numbers(text: Column, written: Column) -> Column:
     return F.when(F.size(own) == F.size(written), F.array_join(merged, "")).otherwise(text)
 
 
-def _render_nested(text: Column, depth: int) -> Column:
-    """The same for objects that repeat keys; levels below ``depth`` keep repeated keys."""
-    if depth <= 0:
-        return _render_tokens(text)
-    is_object = text.startswith("{")
-    obj = F.from_json(text, "map<string,string>", STRICT_JSON)
-    obj_items = F.zip_with(
-        F.map_entries(obj),
-        member_kinds(text),
-        lambda e, k: F.struct(e["key"].alias("key"), e["value"].alias("text"), k.alias("kind")),
-    )
-    arr_items = F.zip_with(
-        F.from_json(text, "array<string>", STRICT_JSON),
-        F.transform(F.from_json(text, "array<variant>", STRICT_JSON), _variant_kind),
-        lambda v, k: F.struct(F.lit(None).cast("string").alias("key"), v.alias("text"), k.alias("kind")),
-    )
-    items = F.when(is_object, _dedup_linked(obj_items)).otherwise(arr_items)
-    parts = F.transform(
-        items,
-        lambda x: F.concat(
-            F.coalesce(F.concat(x["key"], F.lit("=")), F.lit("")),
-            F.when(x["text"].isNull(), F.lit("null")).when(x["kind"].isin("object", "array"), _render_nested(x["text"], depth - 1))
-            .otherwise(F.when(x["kind"] == "number", F.btrim(x["text"], F.lit('"'))).otherwise(x["text"])),
-        ),
-    )
-    return F.concat(
-        F.when(is_object, F.lit("{")).otherwise(F.lit("[")),
-        F.array_join(parts, ", "),
-        F.when(is_object, F.lit("}")).otherwise(F.lit("]")),
-    )
+def _render_last_values(text: Column) -> Column:
+    """The same for a value in which objects repeat keys: a key keeps its first place and its last value.
+
+    The fold keeps a stack of the objects and arrays that are open, innermost first.  A closed one becomes an
+    item of the one around it.
+    """
+    no_items = F.array().cast("array<struct<key:string,text:string>>")
+    no_key = F.lit(None).cast("string")
+
+    def opened(bracket: Column, key: Column = no_key, items: Column = no_items) -> Column:
+        return F.struct(bracket.alias("bracket"), key.alias("key"), items.alias("items"))
+
+    def with_item(outer: Column, value: Column) -> Column:
+        item = F.struct(outer["key"].alias("key"), value.alias("text"))
+        same = lambda other: other["key"] == outer["key"]
+        replaced = F.transform(outer["items"], lambda other: F.when(same(other), item).otherwise(other))
+        items = F.when(F.exists(outer["items"], same), replaced).otherwise(F.array_append(outer["items"], item))
+        return opened(outer["bracket"], items=items)
+
+    def closed(inner: Column, bracket: Column) -> Column:
+        named = F.transform(inner["items"], lambda i: F.concat(F.coalesce(F.concat(i["key"], F.lit("=")), F.lit("")), i["text"]))
+        return F.concat(inner["bracket"], F.array_join(named, ", "), bracket)
+
+    def step(stack: Column, token: Column) -> Column:
+        inner, around = F.get(stack, 0), F.slice(stack, F.lit(2), F.size(stack))
+        further = F.slice(stack, F.lit(3), F.size(stack))
+        on_top = lambda top, rest: F.concat(F.array(top), rest)
+        return (
+            F.when(token.isin(",", ":"), stack)
+            .when(token.isin("{", "["), on_top(opened(token), stack))
+            .when(token.isin("}", "]"), on_top(with_item(F.get(around, 0), closed(inner, token)), further))
+            .when((inner["bracket"] == "{") & inner["key"].isNull(), on_top(opened(inner["bracket"], _spelled(token), inner["items"]), around))
+            .otherwise(on_top(with_item(inner, _spelled(token)), around))
+        )
+
+    whole = F.aggregate(tokens(text), F.array(opened(F.lit("["))), step)
+    return F.get(F.get(whole, 0)["items"], 0)["text"]
 
 
 def json_text(text: Column) -> Column:

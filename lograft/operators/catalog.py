@@ -8,6 +8,9 @@ projected into typed columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +37,28 @@ def convert(value: Column, type_name: str) -> Column:
     return value
 
 
-def field_catalog(logs: DataFrame) -> DataFrame:
-    """One row per field name: records having it, ``null`` values and the guessed type."""
-    entries = logs.select(F.explode("fields").alias("field_name", "v"))
-    present = F.col("v") != "null"
-    flags = [
-        F.bool_and(F.when(present, convert(F.col("v"), t).isNotNull())).alias(f"_{t}") for t in TYPE_ORDER
-    ]
-    stats = entries.groupBy("field_name").agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(~present).alias("n_null"), *flags
+def field_catalog(logs: DataFrame, message: Sequence[str] = ()) -> DataFrame:
+    """One row per field name: records having it, ``null`` values and the guessed type.
+
+    If ``logs`` may hold copies of a message, ``message`` names the columns that identify one.  Copies collapse once
+    each value is reduced to the types that it fits, so no values are shuffled.
+    """
+
+    def types(value: Column) -> Column:
+        """One bit for each candidate type that the value converts to; NULL for ``null``."""
+        fits = [F.when(convert(value, t).isNotNull(), 1 << i).otherwise(0) for i, t in enumerate(TYPE_ORDER)]
+        return F.when(value != "null", reduce(Column.bitwiseOR, fits))
+
+    fields = F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("field_name"), types(e["value"]).alias("types")))
+    records = logs.select(*message, fields.alias("fields"))
+    if message:
+        records = records.distinct()
+    stats = records.select(F.inline("fields")).groupBy("field_name").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("types").isNull()).alias("n_null"), F.bit_and("types").alias("types")
     )
     guess = F.lit("string")
-    for t in reversed(TYPE_ORDER):
-        guess = F.when(F.col(f"_{t}"), F.lit(t)).otherwise(guess)
+    for i, t in reversed(list(enumerate(TYPE_ORDER))):
+        guess = F.when(F.col("types").bitwiseAND(1 << i) > 0, F.lit(t)).otherwise(guess)
     return stats.select("field_name", "n_records", "n_null", guess.alias("guessed_type"))
 
 
