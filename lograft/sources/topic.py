@@ -83,6 +83,7 @@ def kafka_stream(
     bootstrap_servers: str,
     options: Mapping[str, str] | None = None,
     starting_offsets: str = "latest",
+    payload_hash: bool = False,
 ) -> DataFrame:
     """Unbounded read of one Kafka topic as raw records.
 
@@ -99,7 +100,7 @@ def kafka_stream(
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return kafka_records(reader.load())
+    return kafka_records(reader.load(), payload_hash)
 
 
 def kafka_batch(
@@ -150,14 +151,15 @@ def starting_offsets(resume: DataFrame, topic: str) -> str:
     return json.dumps({topic: positions}, sort_keys=True)
 
 
-def kafka_records(kafka: DataFrame) -> DataFrame:
-    """Map Kafka source columns to the raw record frame."""
+def kafka_records(kafka: DataFrame, payload_hash: bool = False) -> DataFrame:
+    """Map Kafka source columns to the raw record frame; ``payload_hash`` as for ``raw_messages``."""
     return kafka.select(
         "topic",
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("arrival_ts"),
         decode_utf8(F.col("value")).alias("value"),
+        *([F.sha2(F.col("value"), 256).alias("payload_sha")] if payload_hash else []),
     )
 
 
