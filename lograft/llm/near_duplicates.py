@@ -30,8 +30,8 @@ CHUNKS, CHUNK_SYMBOLS = 8, 4
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: Signatures up to this distance always share a key.
 MOST_DIFFERENT = 2 * CHUNKS - 1
-#: Most documents that are compared with each other in one place.
-CELL = 512
+#: Documents, and shingles of all of them, that one block of a cell holds on average at most; a cell has one or two blocks.
+CELL, CELL_SHINGLES = 512, 2_000_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 32, (SYMBOLS, 2), np.uint32) | np.uint32(1)
@@ -206,9 +206,14 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _blocks() -> F.Column:
+    """How many blocks a group of documents needs, by their number and by their ``size`` in shingles."""
+    return F.greatest(F.ceil(F.count("*") / CELL), F.ceil(F.sum("size") / CELL_SHINGLES)).alias("blocks")
+
+
 def _in_parts(rows: DataFrame, key: str) -> DataFrame:
-    """Give rows of keys that have over ``CELL`` rows a ``part`` for each pair of blocks, so that all still meet."""
-    blocks = rows.groupBy(key).agg(F.ceil(F.count("*") / CELL).alias("blocks"))
+    """Give rows of keys that need several blocks a ``part`` for each pair of blocks, so that all still meet."""
+    blocks = rows.groupBy(key).agg(_blocks())
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     pairs = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
@@ -229,26 +234,27 @@ def near_duplicates(documents: DataFrame, percent: int = 80, doc_id: str = "doc_
     signed = source.mapInArrow(_signed, "doc_id long, n_shingles long, content binary, signature array<long>").checkpoint()
     # Equal sets are one document from here on, called by its smallest id.
     classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("content").agg(
-        F.min("doc_id").alias("id"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")
     )
     # One id may have several texts; then the id is one document that has all of them, and links of each count.
-    keyed = classes.select("id", F.explode(_keys(F.col("signature"))).alias("key")).distinct()
+    keys = classes.select("id", "n_shingles", F.explode(_keys(F.col("signature"))).alias("key"))
+    keyed = keys.groupBy("id", "key").agg(F.sum("n_shingles").alias("size"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    members = keyed.join(shared, "key").select("key", "id", "first").checkpoint()
+    members = keyed.join(shared, "key").select("key", "id", "first", "size").checkpoint()
 
     wanted = members.select("id").distinct()
     sets = _full_sets(source, wanted).checkpoint()
 
     # Each document meets the first one of its keys.  A block of a large group has its own copy of the first.
-    met = members.filter("id != first").select(F.col("first").alias("cell"), "id").distinct()
-    blocks = met.groupBy("cell").agg(F.ceil(F.count("*") / CELL).alias("blocks"))
+    met = members.filter("id != first").groupBy(F.col("first").alias("cell"), "id").agg(F.max("size").alias("size"))
+    blocks = met.groupBy("cell").agg(_blocks())
     met = met.join(blocks, "cell").select("cell", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("part"), "id")
     cells = met.union(met.select("cell", "part", F.col("cell").alias("id")).distinct())
     links = _confirm(cells.withColumn("label", F.col("id")), sets, percent).checkpoint()
     joined = connected_components(links)
 
     # Keys whose documents are not all joined by now: compare signatures, then full sets, across groups.
-    labelled = members.join(joined, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
+    labelled = members.join(joined, "id", "left").select("key", "id", "size", F.coalesce("label", "id").alias("label"))
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     signature = classes.groupBy("id").agg(F.first("signature").alias("signature"))
     rest = _in_parts(labelled.join(open_keys.select("key"), "key"), "key").join(signature, "id")

@@ -56,9 +56,10 @@ def _made_up_copies():
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-@pytest.mark.parametrize("cell", [near_duplicates.CELL, 5])
-def test_near_duplicates_equal_all_pairs(spark, percent, cell, monkeypatch):
+@pytest.mark.parametrize(("cell", "shingles"), [(near_duplicates.CELL, near_duplicates.CELL_SHINGLES), (5, 100)])
+def test_near_duplicates_equal_all_pairs(spark, percent, cell, shingles, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CELL", cell)
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", shingles)
     rows = _made_up_copies()
     documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as id", "2 as label", "3 as n_shingles")
     found = near_duplicates.near_duplicates(documents, percent).collect()
