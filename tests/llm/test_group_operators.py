@@ -207,6 +207,38 @@ def test_language_stage_drops_only_what_fits_no_profile(spark, data_root):
     assert corpus_pipeline.keep_languages(spark, unlabelled, folder).filter("doc_id < 0").count() == 0
 
 
+ODD = "doc_id long, text string, lang string, label string, content string, row int, component_id long, _content int"
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_stages_with_odd_rows(spark, small, name, stage):
+    """NULLs, empty and repeated rows, columns whose names clash, and no rows at all.  The credential is made up."""
+    plain = "The river runs past the old mill and the people of the town walk there in the evening"
+    secret = "In this file the password=Zx81kQ0rT5vB7nM2 is what the server reads when it starts again"
+    texts = {1: plain, 2: plain.upper(), 3: None, 4: "", 5: secret}
+    rows = [(i, t, "en" if t else None, "a", "b", 7, i, None) for i, t in texts.items()]
+    docs = spark.createDataFrame([*rows, rows[0], rows[2], rows[4], (None, "12 %", None, None, None, None, None, 3)], ODD)
+    found = stage(spark, docs, small)
+    ids = sorted(r["doc_id"] or 0 for r in found.collect())
+    expected = {
+        "toxicity": [0, 1, 1, 2, 3, 3, 4, 5, 5], "language": [1, 1, 2, 5, 5], "near_duplicates": [0, 1, 3, 4, 5],
+        "secrets": [0, 1, 1, 2, 3, 3, 4, 5, 5], "packing": [0, 1, 1, 2, 3, 3, 4, 5, 5],
+    }
+    assert ids == expected[name]
+    if name != "packing":
+        assert found.columns == docs.columns
+        assert all(r["row"] == 7 and r["component_id"] == r["doc_id"] for r in found.filter("doc_id is not null").collect())
+    if name == "secrets":
+        assert not found.filter("text like '%Zx81%'").count()
+    assert stage(spark, docs.limit(0), small).count() == 0
+
+
+def test_one_kind_of_label_rejects_nothing(spark, tmp_path):
+    spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "some words"), (2, "other words"), (3, "more words")], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
+
+
 def test_pipeline(spark, small):
     documents = spark.read.parquet(f"{small}/documents.parquet")
     docs = documents
