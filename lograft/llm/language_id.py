@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lograft.llm.text import slices
+from lograft.llm.text import leaves_no_memory, slices
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
@@ -79,6 +79,7 @@ def learn_profiles(
     if sample is None:
         return Profiles([], np.zeros(0, np.uint64), np.zeros((0, 0), np.int32))
 
+    @leaves_no_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = defaultdict(list)

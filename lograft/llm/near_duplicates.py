@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lograft.llm.components import connected_components
-from lograft.llm.text import hashed_words, slices
+from lograft.llm.text import hashed_words, leaves_no_memory, slices
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SYMBOLS = 8, 4
@@ -85,6 +85,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+@leaves_no_memory
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(batch["text"])
@@ -165,6 +166,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int, joined: np.
 def _confirm(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) within each cell; ``cells`` has ``cell``, ``part``, ``id`` and ``label``."""
 
+    @leaves_no_memory
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
         for _, rows in _groups(batches, ["cell", "part"]):
@@ -179,6 +181,7 @@ def _confirm(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("cell", "part").sortWithinPartitions("cell", "part", "id").mapInArrow(link, "a long, b long")
 
 
+@leaves_no_memory
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each key's documents, those with a close signature in another group, unless a lower key brings the two together."""
     for (key, part), rows in _groups(batches, ["key", "part"]):
@@ -276,6 +279,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, doc_id: str = "doc_
 def _full_sets(source: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingle set of each wanted ``id``, as packed 64-bit hashes."""
 
+    @leaves_no_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             packed = pa.array([s.tobytes() or None for s in shingle_sets(batch["text"])], pa.binary())

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lograft.llm.text import bounded_sample, hashed_words, slices
+from lograft.llm.text import bounded_sample, hashed_words, leaves_no_memory, slices
 
 FEATURE_BITS = 20
 #: Labelled rows used for training; more change the weights little.
@@ -100,6 +100,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     usable = labelled.select("text", F.col("label").cast("int")).filter("text is not null and label in (0, 1)")
 
+    @leaves_no_memory
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             row, feature = document_features(batch["text"])
