@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Nested objects with a repeated key keep their last value instead of failing to parse.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Whole texts go to Python in small batches; the default of 64 MB counts several times an executor task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
