@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lograft.llm.components import connected_components
-from lograft.llm.text import hashed_words, leaves_no_memory, slices
+from lograft.llm.text import distinct, hashed_words, leaves_no_memory, slices
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SYMBOLS = 8, 4
@@ -61,7 +61,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     sets = []
     for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
         if end - start >= SHINGLE_WORDS:
-            sets.append(np.unique(spans[start : end - SHINGLE_WORDS + 1]))
+            sets.append(distinct(spans[start : end - SHINGLE_WORDS + 1]))
         else:
             whole = np.zeros(min(end - start, 1), np.uint64)
             for word in words[start:end]:

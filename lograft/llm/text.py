@@ -65,6 +65,12 @@ def bounded_sample(df: DataFrame, column: str, rows: int, seed: str) -> DataFram
     return df.filter(F.pmod(F.xxhash64(F.lit(seed), F.col(column)), F.lit(1 << 30)) < share)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct numbers in order.  Sorting is faster here than the hash table that ``np.unique`` uses."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def hashed_words(texts: pa.Array, hash_word: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text, split at ASCII white space, end to end, and where each text begins.
 

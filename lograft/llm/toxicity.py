@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lograft.llm.text import bounded_sample, hashed_words, leaves_no_memory, slices
+from lograft.llm.text import bounded_sample, distinct, hashed_words, leaves_no_memory, slices
 
 FEATURE_BITS = 20
 #: Labelled rows used for training; more change the weights little.
@@ -34,7 +34,9 @@ class ToxicityModel:
 
 
 def _word_hash(word: str) -> int:
-    letters = "".join(c for c in word.lower() if c.isalnum())
+    letters = word.lower().rstrip(".,;:!?")
+    if not letters.isalnum():
+        letters = "".join(filter(str.isalnum, letters))
     return xxhash.xxh3_64_intdigest(letters.encode("utf-8", "surrogatepass")) or 1 if letters else 0
 
 
@@ -51,7 +53,7 @@ def document_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(((words[:-distance] * multiplier) ^ words[distance:])[same] * _SKIP)
         rows.append(row[:-distance][same])
     feature = np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)
-    both = np.unique((np.concatenate(rows).astype(np.uint64) << np.uint64(FEATURE_BITS)) | feature)
+    both = distinct((np.concatenate(rows).astype(np.uint64) << np.uint64(FEATURE_BITS)) | feature)
     return (both >> np.uint64(FEATURE_BITS)).astype(np.int64), (both & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32)
 
 
