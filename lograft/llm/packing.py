@@ -9,12 +9,15 @@ many documents there are.  Pieces then look up their place by length and rank.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Encoded words that a task remembers, and characters in them.
 REMEMBERED, REMEMBERED_CHARS = 600_000, 20_000_000
+#: Texts encoded together; a word that they share is looked up once.
+ROWS_PER_BATCH = 1_500
 
 
 class WordTokenizer:
@@ -46,22 +51,26 @@ class WordTokenizer:
             stem = word
         return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; NULL is an empty text."""
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        every = set().union(*parts)
-        missing = every.difference(self.known)
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = lists.flatten().dictionary_encode()
+        every = coded.dictionary.to_pylist()
+        missing = [word for word in every if word not in self.known]
         if len(self.known) + len(missing) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.known.clear()
             self.chars, missing = 0, every
         self.chars += sum(map(len, missing))
         # Case doesn't matter, and marks after a letter have tokens of their own, so only the rest is encoded.
-        split = {word: self._split(word) for word in missing}
-        words = list({part for parts in split.values() for part in parts}.difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
-        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in split.items())
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        split = list(map(self._split, missing))
+        words = list(set(chain.from_iterable(split)).difference(self.known))
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.known.update((word, array("I", own).tobytes()) for word, own in zip(words, ids, strict=True))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in zip(missing, split, strict=True))
+        joined = pa.array([self.known[word] for word in every], pa.large_binary()).take(coded.indices)
+        _, offsets, data = joined.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.append(0, np.cumsum(pc.list_value_length(lists)))].tolist()
+        return [data[start:end].to_pybytes() for start, end in pairwise(ends)]
 
 
 def cut_documents(
@@ -81,9 +90,9 @@ def cut_documents(
     @leaves_no_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, seen = WordTokenizer(SparkFiles.get(name)), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, ROWS_PER_BATCH):
             found, pieces = [], []
-            for row, ids in enumerate(tokenizer.encode(batch["text"].to_pylist())):
+            for row, ids in enumerate(tokenizer.encode(batch["text"])):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + capacity)]

@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,7 +176,7 @@ def test_packed_sequences_hold_all_token_ids(spark, odd):
         found[r["doc_id"]] = found.get(r["doc_id"], b"") + bytes(r["ids"])
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
     end = packing.END_OF_DOCUMENT.to_bytes(4, "little")
-    assert found == {i: ids + end for i, ids in zip(texts, packing.WordTokenizer(path).encode(list(texts.values())), strict=True)}
+    assert found == {i: ids + end for i, ids in zip(texts, packing.WordTokenizer(path).encode(pa.array(texts.values(), pa.string())), strict=True)}
 
 
 def test_packing_plans_of_random_lengths():
