@@ -13,7 +13,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Encoded words that a task remembers, and characters in them.
 REMEMBERED, REMEMBERED_CHARS = 600_000, 20_000_000
-#: Texts encoded together; a word that they share is looked up once.
-ROWS_PER_BATCH = 1_500
+#: Words encoded in one call, whose result takes far more memory than the ids.
+WORDS_PER_CALL = 5_000
 
 
 class WordTokenizer:
@@ -64,8 +64,9 @@ class WordTokenizer:
         # Case doesn't matter, and marks after a letter have tokens of their own, so only the rest is encoded.
         split = list(map(self._split, missing))
         words = list(set(chain.from_iterable(split)).difference(self.known))
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.known.update((word, array("I", own).tobytes()) for word, own in zip(words, ids, strict=True))
+        for some in batched(words, WORDS_PER_CALL):
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(some, encoded, strict=True))
         self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in zip(missing, split, strict=True))
         joined = pa.array([self.known[word] for word in every], pa.large_binary()).take(coded.indices)
         _, offsets, data = joined.buffers()
@@ -90,7 +91,7 @@ def cut_documents(
     @leaves_no_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, seen = WordTokenizer(SparkFiles.get(name)), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches, ROWS_PER_BATCH):
+        for batch in slices(batches):
             found, pieces = [], []
             for row, ids in enumerate(tokenizer.encode(batch["text"])):
                 ids += end
