@@ -135,17 +135,13 @@ def identify_languages(documents: DataFrame, profiles: Profiles, doc_id: str = "
     return rows.mapInArrow(predict, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
 
 
-def least_scores(
-    documents: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE
-) -> dict[str, float]:
-    """For each language, the score below which a text is in none: two thirds of what 99 % of labelled texts reach.
+def least_scores(documents: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """For each language, the score below which a text is in none: two thirds of what 99 % of all labelled texts reach.
 
     Languages with few labelled texts take the lowest bound of the others, or 0 if there is none.
     """
-    sample = _labelled_sample(documents, text, lang, per_language)
-    if sample is None:
-        return {}
-    scores = identify_languages(sample, profiles, doc_id="lang").groupBy("lang_pred")
+    labelled = documents.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    scores = identify_languages(labelled, profiles, doc_id=lang, text=text).groupBy("lang_pred")
     rows = scores.agg(F.percentile_approx("score", 0.01, 10_000).alias("low"), F.count("*").alias("n")).collect()
     found = {r["lang_pred"]: r["low"] * 2 / 3 for r in rows if r["n"] >= ENOUGH_TEXTS and r["lang_pred"] != UNDETERMINED}
     return dict.fromkeys(profiles.languages, min(found.values(), default=0.0)) | found
