@@ -9,7 +9,7 @@ from lograft.operators import batching as bt
 from lograft.operators import indexing as ix
 from lograft.operators import normalize as nz
 from lograft.plans.records import KEY, accepted_records
-from lograft.session import run_folder
+from lograft.session import run_folder, through_files
 from lograft.sources import topic as src
 
 T = src.DEFAULT_TOPIC
@@ -91,25 +91,23 @@ def index_backfill(
     """Replay raw records into the index as a batch job.
 
     ``raw`` may hold export copies of a message; each message is sent and
-    dead-lettered once.  Writes the dead-letter rows (``folder/rejects``),
+    dead-lettered once.  ``folder`` must be new.  Keeps the normalised rows
+    (``folder/normalized``), writes the dead-letter rows (``folder/rejects``),
     sends one bulk add per container and window, stores all responses
     (``folder/responses``) and those with an error (``folder/errors``).
     Returns one row per request sent: ``container_id, window_start,
     window_end, n_docs``.
     """
-    normalized = nz.normalize(raw).persist()
-    try:
-        # Rejects are few, so collapsing their export copies here is cheap.
-        rejects = normalized.where(F.col("reason").isNotNull()).select(
-            "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value", "reason"
-        )
-        nz.write_dead_letters(src.one_per_message(rejects), f"{folder}/rejects", mode="overwrite")
-        logs = nz.accepted(normalized).select(*nz.LOG_COLUMNS)
-        stored = _send_and_store(spark, logs, transport, seconds, max_docs, folder)
-    finally:
-        normalized.unpersist()
-    ix.failed_responses(stored).write.mode("overwrite").parquet(f"{folder}/errors")
-    sent = stored.groupBy("container_id", "window_start").agg(F.sum("n_docs").alias("n_docs"))
+    # Files, unlike cached rows, are read in small pieces however large the pieces of the dump are.
+    payload = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    normalized = through_files(nz.normalize(raw).select(*nz.LOG_COLUMNS, "reason", payload), f"{folder}/normalized")
+    # Rejects are few, so collapsing their export copies here is cheap.
+    rejects = normalized.where(F.col("reason").isNotNull()).select(*KEY, "arrival_ts", "value", "reason")
+    nz.write_dead_letters(src.one_per_message(rejects), f"{folder}/rejects", mode="overwrite")
+    logs = nz.accepted(normalized).select(*nz.LOG_COLUMNS)
+    responses = _send_and_store(spark, logs, transport, seconds, max_docs, folder)
+    ix.failed_responses(responses).write.mode("overwrite").parquet(f"{folder}/errors")
+    sent = responses.groupBy("container_id", "window_start").agg(F.sum("n_docs").alias("n_docs"))
     return sent.select("container_id", "window_start", bt.window_end(F.col("window_start"), seconds).alias("window_end"), "n_docs")
 
 
