@@ -54,3 +54,8 @@ def test_topic_and_archive_share_a_table(spark, small, tmp_path):
         loaded = logtable.archive_backfill(spark, small, table=table).collect()
         ids = [r.doc_id for r in lt.read_log_table(spark, table).collect()]
         assert len(ids) == len(set(ids)) and set(ids) == merged | {f"{r.file_path}#{r.line_no}" for r in loaded}
+
+
+def test_typed_log_view_parses_payloads_once(spark, small, capsys):
+    logtable.typed_log_view(spark, small).explain()
+    assert "from_json" not in capsys.readouterr().out.lower()
