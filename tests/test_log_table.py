@@ -59,3 +59,8 @@ def test_topic_and_archive_share_a_table(spark, small, tmp_path):
 def test_typed_log_view_parses_payloads_once(spark, small, capsys):
     logtable.typed_log_view(spark, small).explain()
     assert "from_json" not in capsys.readouterr().out.lower()
+
+
+def test_type_conflicts_parse_payloads_once(spark, small, capsys):
+    logtable.index_type_conflicts(spark, small).explain()
+    assert "from_json" not in capsys.readouterr().out.lower()
