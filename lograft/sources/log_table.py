@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.session import run_folder
+from lograft.session import run_folder, through_files
 
 COLUMNS = ["doc_id", "arrival_ts", "log_date", "container_id", "application_id", "fields"]
 SCHEMA = (
@@ -66,8 +66,7 @@ def merge_records(spark: SparkSession, table: str, records: DataFrame) -> DataFr
 
     touched = F.col("log_day").isin(days)
     kept = stored.where(touched).join(new.select("doc_id"), "doc_id", "left_anti").withColumn("merged", F.lit(False))
-    kept.unionByName(new.withColumn("merged", F.lit(True))).write.parquet(f"{folder}/days")
-    staged = spark.read.schema(f"{SCHEMA}, merged boolean").parquet(f"{folder}/days")
+    staged = through_files(kept, f"{folder}/kept").unionByName(new.withColumn("merged", F.lit(True)))
     marks = spark.createDataFrame([(None,) * len(COLUMNS) + (day,) for day in days], SCHEMA)
     if days:
         replace_days(staged.drop("merged").unionByName(marks), table)

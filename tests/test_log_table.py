@@ -56,6 +56,17 @@ def test_topic_and_archive_share_a_table(spark, small, tmp_path):
         assert len(ids) == len(set(ids)) and set(ids) == merged | {f"{r.file_path}#{r.line_no}" for r in loaded}
 
 
+def test_merge_stages_new_records_once(spark, tmp_path, monkeypatch):
+    """Beside the new records, a merge stages only the stored ones that stay."""
+    table = str(tmp_path / "logs")
+    lt.merge_records(spark, table, records(spark, ("x", 1, "old"), ("y", 1, "old")))
+    monkeypatch.setattr(lt, "run_folder", lambda spark, name: str(tmp_path / "merge"))
+    merged = lt.merge_records(spark, table, records(spark, ("y", 1, "new"), ("z", 1, "new")))
+    assert {r.doc_id: r.merged for r in merged.collect()} == {"x": False, "y": True, "z": True}
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "merge"))
+    assert sorted(r.doc_id for r in staged.collect()) == ["x", "y", "z"]
+
+
 def test_typed_log_view_parses_payloads_once(spark, small, capsys):
     logtable.typed_log_view(spark, small).explain()
     assert "from_json" not in capsys.readouterr().out.lower()
