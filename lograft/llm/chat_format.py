@@ -21,10 +21,9 @@ Message = dict[str, str]
 Template = Callable[[list[Message]], str]
 
 #: Turns that are rendered again as the context of a new one.  A full rendering of each prefix would
-#: take time with the square of a conversation's length.
+#: take time with the square of a conversation's length, so whole prefixes are rendered at doubling lengths only, to
+#: see whether the context was enough.
 CONTEXT_TURNS = 8
-#: Up to this many turns, whole prefixes are rendered too, at doubling lengths, to see whether the context was enough.
-CHECKED_TURNS = 4096
 
 _CONTROL = r"(?:</?s>|\[/?INST\]|\[ROLE |\[/ROLE\])"
 _TURN = re.compile(
@@ -134,7 +133,7 @@ class CheckedRenderer:
         self.turns += 1
         done = self.renderer.rewrites
         found = (*(self.renderer.add(role, text) or (None, None, None)), self.renderer.rewrites)
-        if done or not self.renderer.shortens or self.turns > CHECKED_TURNS:
+        if done or not self.renderer.shortens:
             return [found]
         self.messages.append({"role": role, "text": text})
         self.parts.append(found[0] or "")
@@ -158,7 +157,7 @@ class CheckedRenderer:
 
     def _release(self) -> list[Rendered]:
         ready, self.waiting = self.waiting, []
-        if self.turns >= CHECKED_TURNS or not self.renderer.shortens:
+        if not self.renderer.shortens:
             self.messages, self.parts = [], []
         return ready
 
@@ -182,9 +181,8 @@ def format_turns(
     The texts of a conversation's rows, joined by ``position``, are its rendering.  ``text_start`` and ``text_end``
     say where the turn's own text lies in ``formatted``; all three are NULL from the turn on at which the template
     rewrites history.  Rows are taken by turn, then role, then text, NULL first; NULL roles and texts are empty, and
-    a repeated row is one more turn.  Rows with a NULL id form one conversation.  Conversations stream through a task
-    in order; beyond ``CHECKED_TURNS`` turns they are held whole only for templates that look further back than
-    ``CONTEXT_TURNS``.
+    a repeated row is one more turn.  Rows with a NULL id form one conversation.  Conversations pass through a task in
+    order, one held at a time, as a template may look back to its beginning.
     """
     rows = conversations.select(
         F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")
