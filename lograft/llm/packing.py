@@ -9,6 +9,8 @@ many documents there are.  Pieces then look up their place by length and rank.
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -46,8 +48,11 @@ class WordTokenizer:
 
     @staticmethod
     def _split(word: str) -> tuple[str, str]:
-        stem = word.rstrip(".,;:!?")
-        if not stem[-1:].isalpha():
+        stem = word.rstrip(string.punctuation)
+        last = stem[-1:]
+        if not last.isascii():  # some letters turn into a letter and an accent, which belongs to the marks
+            last = unicodedata.normalize("NFC", last).lower()[-1:]
+        if not last.isalpha():
             stem = word
         return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
@@ -55,7 +60,7 @@ class WordTokenizer:
         """Ids of each text as little-endian 32-bit numbers; NULL is an empty text."""
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = lists.flatten().dictionary_encode()
-        every = coded.dictionary.to_pylist()
+        every = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist for strings
         missing = [word for word in every if word not in self.known]
         if len(self.known) + len(missing) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.known.clear()
