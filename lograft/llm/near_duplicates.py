@@ -32,6 +32,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MOST_DIFFERENT = 2 * CHUNKS - 1
 #: Documents, and shingles of all of them, that one block of a cell holds on average at most; a cell has one or two blocks.
 CELL, CELL_SHINGLES = 512, 2_000_000
+#: The same number where all documents of a key meet: each is repeated once for each block, so blocks are larger.
+FAMILY = 2048
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 32, (SYMBOLS, 2), np.uint32) | np.uint32(1)
@@ -209,14 +211,14 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _blocks() -> F.Column:
-    """How many blocks a group of documents needs, by their number and by their ``size`` in shingles."""
-    return F.greatest(F.ceil(F.count("*") / CELL), F.ceil(F.sum("size") / CELL_SHINGLES)).alias("blocks")
+def _blocks(most: int) -> F.Column:
+    """How many blocks of ``most`` documents a group needs, or more by their ``size`` in shingles."""
+    return F.greatest(F.ceil(F.count("*") / most), F.ceil(F.sum("size") / CELL_SHINGLES)).alias("blocks")
 
 
 def _in_parts(rows: DataFrame, key: str) -> DataFrame:
     """Give rows of keys that need several blocks a ``part`` for each pair of blocks, so that all still meet."""
-    blocks = rows.groupBy(key).agg(_blocks())
+    blocks = rows.groupBy(key).agg(_blocks(FAMILY))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     pairs = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
@@ -250,7 +252,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, doc_id: str = "doc_
 
     # Each document meets the first one of its keys.  A block of a large group has its own copy of the first.
     met = members.filter("id != first").groupBy(F.col("first").alias("cell"), "id").agg(F.max("size").alias("size"))
-    blocks = met.groupBy("cell").agg(_blocks())
+    blocks = met.groupBy("cell").agg(_blocks(CELL))
     met = met.join(blocks, "cell").select("cell", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("part"), "id")
     cells = met.union(met.select("cell", "part", F.col("cell").alias("id")).distinct())
     links = _confirm(cells.withColumn("label", F.col("id")), sets, percent).checkpoint()

@@ -68,6 +68,11 @@ def test_near_duplicates_equal_all_pairs(spark, percent, cell, shingles, monkeyp
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_families_of_similar_texts_are_not_repeated_for_blocks(spark):
+    rows = spark.range(2000).selectExpr("id", "7L AS key", "100L AS size")
+    assert near_duplicates._in_parts(rows, "key").count() <= 2 * rows.count()
+
+
 def test_near_duplicates_of_tables(spark, small, odd):
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     found = queries.near_duplicate_groups(spark, small).collect()
