@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import string
 import unicodedata
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,8 +29,8 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Encoded words that a task remembers, and characters in them.
 REMEMBERED, REMEMBERED_CHARS = 600_000, 20_000_000
-#: Words encoded in one call, whose result takes far more memory than the ids.
-WORDS_PER_CALL = 5_000
+#: Words encoded as one text, and such texts in one call, whose result takes far more memory than the ids.
+WORDS_PER_TEXT, TEXTS_PER_CALL = 50, 100
 
 
 class WordTokenizer:
@@ -43,6 +42,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.stop = next(iter(self.tokenizer.encode(".", add_special_tokens=False).ids), -1)
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
@@ -56,6 +56,21 @@ class WordTokenizer:
             stem = word
         return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.  Words go into texts with full stops between them, which takes less time than one by one."""
+        groups = chain(batched([w for w in words if "." not in w], WORDS_PER_TEXT), ((w,) for w in words if "." in w))
+        for some in batched(groups, TEXTS_PER_CALL):
+            encoded = self.tokenizer.encode_batch_fast([" . ".join(group) for group in some], add_special_tokens=False)
+            for group, e in zip(some, encoded, strict=True):
+                ids = np.array(e.ids, np.uint32)
+                stops = (4 * np.flatnonzero(ids == self.stop)).tolist() if len(group) > 1 else []
+                if len(stops) == len(group) - 1:
+                    data = ids.tobytes()
+                    yield from zip(group, map(data.__getitem__, map(slice, [0, *(at + 4 for at in stops)], [*stops, len(data)])), strict=True)
+                else:  # a tokenizer that has no id for full stops alone
+                    for word in group:
+                        yield word, np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; NULL is an empty text."""
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
@@ -68,10 +83,7 @@ class WordTokenizer:
         self.chars += sum(map(len, missing))
         # Case doesn't matter, and marks after a letter have tokens of their own, so only the rest is encoded.
         split = list(map(self._split, missing))
-        words = list(set(chain.from_iterable(split)).difference(self.known))
-        for some in batched(words, WORDS_PER_CALL):
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(some, encoded, strict=True))
+        self.known.update(self._encode_words(list(set(chain.from_iterable(split)).difference(self.known))))
         self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in zip(missing, split, strict=True))
         joined = pa.array([self.known[word] for word in every], pa.large_binary()).take(coded.indices)
         _, offsets, data = joined.buffers()
